@@ -96,10 +96,10 @@ def impute_median(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Replace NULLs with the exact median of each column's non-NULL values.
 
     The median of an even count is the mean of the two middle values.  The
-    medians come from one aggregate row, attached as a scalar subquery, so no
+    medians come from one aggregate row, attached as one scalar subquery, so no
     rows travel to the driver.  Output columns become doubles.
     """
     cols = list(columns)
-    medians = df.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in cols])
-    filled = {c: F.coalesce(F.col(c).cast("double"), medians.select(c).scalar()).alias(c) for c in cols}
+    medians = df.agg(F.struct(*[F.median(F.col(c).cast("double")).alias(c) for c in cols]).alias("m")).scalar()
+    filled = {c: F.coalesce(F.col(c).cast("double"), medians[c]).alias(c) for c in cols}
     return df.select(*[filled.get(c, F.col(c)) for c in df.columns])
