@@ -24,22 +24,28 @@ def hash_bucket(h: str | Column, buckets: int = HASH_BUCKETS) -> Column:
     return F.least(F.floor(c * F.lit(buckets)), F.lit(buckets - 1)).cast("long")
 
 
-def running_totals(df: DataFrame, bucket: Column, order: list[Column], values: dict[str, Column]) -> DataFrame:
+def running_totals(
+    df: DataFrame, bucket: Column, order: list[Column], values: dict[str, Column], partition_by: tuple[str, ...] = ()
+) -> DataFrame:
     """Adds inclusive running sums of ``values`` in the order (bucket, *order).
 
-    ``order`` must break all ties within a bucket for the sums to be exact
-    per row; with ties, rows that tie get the sums of an arbitrary but fixed
-    tie order.
+    With ``partition_by`` the sums restart for every key (a per-key running
+    sum whose hot keys are still split into buckets).  ``order`` must break
+    all ties within a bucket for the sums to be exact per row.
     """
+    keys = list(partition_by)
     framed = df.withColumn("_bucket", bucket)
-    local_w = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local_w = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = framed.select("*", *[F.sum(v).over(local_w).alias(f"_local_{k}") for k, v in values.items()])
-    totals = framed.groupBy("_bucket").agg(*[F.sum(v).alias(f"_total_{k}") for k, v in values.items()])
-    before_w = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    totals = framed.groupBy(*keys, "_bucket").agg(*[F.sum(v).alias(f"_total_{k}") for k, v in values.items()])
+    before_w = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        "_bucket", *[F.coalesce(F.sum(f"_total_{k}").over(before_w), F.lit(0)).alias(f"_offset_{k}") for k in values]
+        *keys, "_bucket", *[F.coalesce(F.sum(f"_total_{k}").over(before_w), F.lit(0)).alias(f"_offset_{k}") for k in values]
     )
-    out = local.join(F.broadcast(offsets), "_bucket", "inner")
+    # Without keys the offsets have one row per bucket and are broadcast;
+    # with keys they have one row per (key, bucket) and join by shuffle.
+    offsets = offsets if keys else F.broadcast(offsets)
+    out = local.join(offsets, [*keys, "_bucket"], "inner")
     return out.select(
         *df.columns, *[(F.col(f"_local_{k}") + F.col(f"_offset_{k}")).alias(k) for k in values]
     )

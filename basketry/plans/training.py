@@ -475,7 +475,7 @@ def feature_ablation(spark: SparkSession, base: str) -> DataFrame:
 def model_path(spark: SparkSession, base: str) -> str:
     """Where the reorder model trained on the tables below ``base`` is kept."""
     tag = hashlib.md5(base.rstrip("/").encode()).hexdigest()[:12]
-    return work_path("models", f"reorder_gbt_{tag}")
+    return work_path(spark, "models", f"reorder_gbt_{tag}")
 
 
 def train_reorder_model(spark: SparkSession, base: str) -> DataFrame:
@@ -523,7 +523,7 @@ def score_candidates_batch(spark: SparkSession, base: str) -> DataFrame:
     w = Window.partitionBy("user_id").orderBy(F.col("probability").desc(), F.col("product_id"))
     ranked = scored.select("user_id", "product_id", "probability", F.row_number().over(w).alias("rank"))
     tag = hashlib.md5(base.rstrip("/").encode()).hexdigest()[:12]
-    path = work_path("scored_candidates", tag)
+    path = work_path(spark, "scored_candidates", tag)
     write_parquet(ranked, path)
     return read_parquet(spark, path)
 
