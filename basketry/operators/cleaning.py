@@ -14,25 +14,26 @@ ORDER_KEYS = ("order_id", "user_id", "eval_set", "order_number")
 
 
 def known_lines(lines: DataFrame) -> DataFrame:
-    """Lines that name a product, each distinct line once."""
-    return lines.where(F.col("product_id").isNotNull()).dropDuplicates(list(LINE_COLUMNS))
+    """Lines that name a product, each distinct line once.
+
+    The rows are hash-partitioned by ``order_id`` before the de-duplication:
+    that partitioning satisfies the clustering the de-duplication needs and
+    is the one the join with the orders needs next, so one shuffle serves
+    both.  The explicit order-id test equals the filter an inner join infers,
+    so inner and outer joins of these lines share one reusable exchange.
+    """
+    keep = F.col("product_id").isNotNull() & F.col("order_id").isNotNull()
+    return lines.where(keep).repartition("order_id").dropDuplicates(list(LINE_COLUMNS))
 
 
 def history_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Distinct lines with a product whose order is known, with its user.
 
     Orphan lines (order not in ``orders``) and lines without a product are
-    dropped; exact repeats count once.  The duplicate removal runs after the
-    join: the join output is already hash-partitioned by ``order_id``, which
-    satisfies the clustering the de-duplication needs, so it adds no shuffle.
-    Columns: the four line columns plus user_id, eval_set and order_number.
+    dropped; exact repeats count once.  Columns: the four line columns plus
+    user_id, eval_set and order_number.
     """
-    known = orders.select(*ORDER_KEYS)
-    return (
-        lines.where(F.col("product_id").isNotNull())
-        .join(known, "order_id", "inner")
-        .dropDuplicates(list(LINE_COLUMNS))
-    )
+    return orders.join(known_lines(lines), "order_id", "inner").select(*LINE_COLUMNS, *ORDER_KEYS[1:])
 
 
 def order_history(orders: DataFrame, lines: DataFrame) -> DataFrame:

@@ -165,12 +165,31 @@ def product_profile(orders: DataFrame, prior: DataFrame) -> DataFrame:
 
 
 def user_product_stats(lines: DataFrame) -> DataFrame:
-    """Per (user, product): times bought, reorder rate, cart position, last order."""
+    """Per (user, product): times bought, reorder rate, cart position, last order.
+
+    ``up_reorders`` (the number of reordered lines) is kept so that product
+    features can be rolled up from this table.
+    """
     return lines.groupBy("user_id", "product_id").agg(
         F.count(F.lit(1)).alias("up_times_bought"),
         F.avg("reordered").alias("up_reorder_rate"),
         F.avg("add_to_cart_order").alias("up_avg_cart_pos"),
         F.max("order_number").alias("up_last_order"),
+        F.sum("reordered").alias("up_reorders"),
+    )
+
+
+def product_features_from_pairs(stats: DataFrame) -> DataFrame:
+    """Product popularity rolled up from the (user, product) aggregate.
+
+    Each pair row is one distinct buyer, so the distinct-user count becomes a
+    plain count and the line count and reorder rate are sums: a second-level
+    aggregate over pairs instead of another pass over the lines.
+    """
+    return stats.groupBy("product_id").agg(
+        F.sum("up_times_bought").alias("product_total_orders"),
+        (F.sum("up_reorders") / F.sum("up_times_bought")).alias("product_reorder_rate"),
+        F.count(F.lit(1)).alias("product_unique_users"),
     )
 
 

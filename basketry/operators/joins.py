@@ -93,6 +93,22 @@ def training_set(labelled: DataFrame, user_f: DataFrame, product_f: DataFrame, u
     )
 
 
+def training_set_from_pairs(up_f: DataFrame, bought_next: DataFrame, user_f: DataFrame, product_f: DataFrame) -> DataFrame:
+    """The labelled training set built on the pair features.
+
+    The pair-feature table has exactly one row per candidate, so it is the
+    base: label it, then attach user and product features.
+    """
+    with_pairs = up_f.select("user_id", "product_id", *PAIR_FEATURES).join(
+        bought_next.select("user_id", "product_id", F.lit(1).alias("_hit")), ["user_id", "product_id"], "left"
+    )
+    return (
+        with_pairs.join(user_f.select("user_id", *USER_FEATURES), "user_id", "left")
+        .join(product_f.select("product_id", *PRODUCT_FEATURES), "product_id", "left")
+        .select("user_id", "product_id", F.coalesce(F.col("_hit"), F.lit(0)).alias("label"), *FEATURES)
+    )
+
+
 def next_basket_features(next_lines: DataFrame, user_f: DataFrame, product_f: DataFrame, up_f: DataFrame) -> DataFrame:
     """Features of what each user actually bought next, first-time products too.
 

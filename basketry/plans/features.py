@@ -359,14 +359,15 @@ def build_user_product_features(spark: SparkSession, base: str) -> DataFrame:
 def publish_feature_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     """Write the three feature tables and the labelled final_dataset.
 
-    The training set is joined from the published tables, so each feature
-    aggregate runs once and the final join starts from materialised inputs.
+    The (user, product) aggregate is checkpointed once and feeds both the
+    pair and the product features; the training set is joined from the
+    published tables, so each aggregate runs once.
     """
-    pipe = FeaturePipeline.at(spark, base)
+    pipe = FeaturePipeline.at(spark, base).with_materialized_pairs()
     user_f = _publish(pipe.user_features, "user_features")
     product_f = _publish(pipe.product_features, "product_features")
     up_f = _publish(pipe.up_features, "up_features")
-    final = joins.training_set(pipe.labels, user_f, product_f, up_f)
+    final = joins.training_set_from_pairs(up_f, pipe.bought_next, user_f, product_f)
     final_t = _publish(final, "final_dataset")
     return {"user_features": user_f, "product_features": product_f, "up_features": up_f, "final_dataset": final_t}
 

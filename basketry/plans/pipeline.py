@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketry.operators import features as feat
 from basketry.operators import joins
 from basketry.operators.cleaning import history_lines, model_ready
+from basketry.session import materialize
 from basketry.sources.tables import Sources
 
 
@@ -27,6 +28,11 @@ class FeaturePipeline:
     def at(cls, spark: SparkSession, base: str) -> FeaturePipeline:
         return cls(Sources(spark, base))
 
+    def with_materialized_pairs(self) -> FeaturePipeline:
+        """Checkpoint the (user, product) aggregate that several outputs share."""
+        self.__dict__["pair_stats"] = materialize(self.pair_stats)
+        return self
+
     @cached_property
     def lines(self) -> DataFrame:
         """Distinct known prior lines with user, eval_set and order number."""
@@ -40,27 +46,33 @@ class FeaturePipeline:
     def user_features(self) -> DataFrame:
         return feat.user_features(self.src.orders, self.src.prior, self.src.products)
 
+    @cached_property
+    def pair_stats(self) -> DataFrame:
+        return feat.user_product_stats(self.lines)
+
     @cached_property
     def product_features(self) -> DataFrame:
-        return feat.product_features(self.lines)
+        return feat.product_features_from_pairs(self.pair_stats)
 
     @cached_property
     def up_features(self) -> DataFrame:
-        stats = feat.user_product_stats(self.lines)
-        return feat.user_product_features(stats, feat.user_order_stats(self.src.orders))
+        return feat.user_product_features(self.pair_stats, feat.user_order_stats(self.src.orders))
 
     @cached_property
     def candidates(self) -> DataFrame:
         return joins.candidate_pairs(self.lines)
 
+    @cached_property
+    def bought_next(self) -> DataFrame:
+        return self.train_lines.select("user_id", "product_id").distinct()
+
     @cached_property
     def labels(self) -> DataFrame:
-        bought_next = self.train_lines.select("user_id", "product_id").distinct()
-        return joins.label_candidates(self.candidates, bought_next)
+        return joins.label_candidates(self.up_features.select("user_id", "product_id"), self.bought_next)
 
     @cached_property
     def training_set(self) -> DataFrame:
-        return joins.training_set(self.labels, self.user_features, self.product_features, self.up_features)
+        return joins.training_set_from_pairs(self.up_features, self.bought_next, self.user_features, self.product_features)
 
     @cached_property
     def model_ready(self) -> DataFrame:
