@@ -154,3 +154,21 @@ def test_snapshot_prunes_and_ages(spark):
     assert [r.user_id for r in store.read(spark, "lists").collect()] == [2]
     snap = sc.snapshot(sc.live_lists(store, spark), as_of).collect()
     assert [(r.user_id, r.n_predictions, r.age_seconds) for r in snap] == [(2, 1, 600)]
+
+
+def test_stream_decoding_equals_batch(spark):
+    base = data_dir("sf0.001")
+    streamed = st.decode_order_events(spark, base)
+    batch = sc.event_pairs(decode_messages(Sources(spark, base).order_stream)).select(*st.PAIR_COLUMNS)
+    assert sorted(map(tuple, streamed.collect()), key=repr) == sorted(map(tuple, batch.collect()), key=repr)
+
+
+def test_unknown_keys_get_defaults(spark):
+    base = data_dir("sf0.001")
+    pipe_snapshot = st.computed_snapshot(spark, base)
+    # Made-up pair of a customer and product that exist nowhere.
+    pairs = spark.createDataFrame([(0, 1, 1, 999999999, 888888888)], "event_partition int, event_offset long, position int, user_id long, product_id long")
+    row = sc.enrich_pairs(pairs, pipe_snapshot).first().asDict()
+    assert row["favorite_department"] == -1 and row["favorite_aisles"] == -1
+    others = [v for k, v in row.items() if k not in ("event_partition", "event_offset", "position", "user_id", "product_id", "favorite_department", "favorite_aisles")]
+    assert all(v == 0 for v in others)
