@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from basketry.functions.columns import day_name
 from basketry.operators.cleaning import known_lines
 from basketry.operators.joins import with_catalog
+from basketry.session import sized_broadcast
 
 
 def table_shapes(tables: dict[str, DataFrame]) -> DataFrame:
@@ -192,3 +193,40 @@ def approx_product_unique_users(orders: DataFrame, prior: DataFrame, lg_config_k
     return with_user.groupBy("product_id").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).cast("double").alias("approx_unique_users")
     )
+
+
+def reorder_rate_by_cart_position(prior: DataFrame) -> DataFrame:
+    """Reorder share of distinct known lines per cart position.
+
+    Products put in the cart first are reordered more often; positions are
+    few, so the grouping key stays small however large the table grows.
+    """
+    lines = known_lines(prior).where(F.col("add_to_cart_order").isNotNull())
+    return (
+        lines.groupBy("add_to_cart_order")
+        .agg(F.count(F.lit(1)).alias("lines"), F.avg("reordered").alias("reorder_rate"))
+        .orderBy("add_to_cart_order")
+    )
+
+
+def reorder_rate_by_order_gap(orders: DataFrame, prior: DataFrame) -> DataFrame:
+    """Reorder share of history lines by the days since the previous order."""
+    gaps = orders.select("order_id", "days_since_prior_order").where(F.col("days_since_prior_order").isNotNull())
+    lines = known_lines(prior).join(gaps, "order_id", "inner")
+    return (
+        lines.groupBy("days_since_prior_order")
+        .agg(F.count(F.lit(1)).alias("lines"), F.avg("reordered").alias("reorder_rate"))
+        .orderBy("days_since_prior_order")
+    )
+
+
+def aisle_reorder_rates(prior: DataFrame, products: DataFrame, aisles: DataFrame) -> DataFrame:
+    """Reorder share per aisle name, highest first (ties by name)."""
+    lines = with_catalog(known_lines(prior), products, how="inner")
+    names = sized_broadcast(aisles.select(F.col("aisle_id").cast("int").alias("aisle_id"), "aisle"))
+    return (
+        lines.join(names, "aisle_id", "inner")
+        .groupBy("aisle")
+        .agg(F.count(F.lit(1)).alias("lines"), F.avg("reordered").alias("reorder_rate"))
+        .orderBy(F.col("reorder_rate").desc(), F.col("aisle").asc())
+    )

@@ -178,3 +178,43 @@ def approx_basket_size_quantiles(spark: SparkSession, base: str) -> DataFrame:
 def approx_product_unique_users(spark: SparkSession, base: str) -> DataFrame:
     src = Sources(spark, base)
     return explore.approx_product_unique_users(src.orders, src.prior)
+
+
+def reorder_rate_by_cart_position(spark: SparkSession, base: str) -> DataFrame:
+    """Reorder share of history lines per position in the cart."""
+    return explore.reorder_rate_by_cart_position(Sources(spark, base).prior)
+
+
+REORDER_RATE_BY_CART_POSITION_SQL = """
+SELECT add_to_cart_order, count(*) AS lines, avg(reordered) AS reorder_rate
+FROM (SELECT DISTINCT * FROM order_products_prior WHERE product_id IS NOT NULL)
+WHERE add_to_cart_order IS NOT NULL GROUP BY 1 ORDER BY 1
+"""
+
+
+def reorder_rate_by_order_gap(spark: SparkSession, base: str) -> DataFrame:
+    """Reorder share of history lines by days since the customer's previous order."""
+    src = Sources(spark, base)
+    return explore.reorder_rate_by_order_gap(src.orders, src.prior)
+
+
+REORDER_RATE_BY_ORDER_GAP_SQL = """
+SELECT o.days_since_prior_order, count(*) AS lines, avg(l.reordered) AS reorder_rate
+FROM (SELECT DISTINCT * FROM order_products_prior WHERE product_id IS NOT NULL) l JOIN shop_orders o USING (order_id)
+WHERE o.days_since_prior_order IS NOT NULL GROUP BY 1 ORDER BY 1
+"""
+
+
+def aisle_reorder_rates(spark: SparkSession, base: str) -> DataFrame:
+    """Aisles ranked by the reorder share of their history lines."""
+    src = Sources(spark, base)
+    return explore.aisle_reorder_rates(src.prior, src.products, src.aisles)
+
+
+AISLE_REORDER_RATES_SQL = f"""
+WITH {PARSED_PRODUCTS_SQL},
+lines AS (SELECT DISTINCT * FROM order_products_prior WHERE product_id IS NOT NULL)
+SELECT a.aisle, count(*) AS lines, avg(l.reordered) AS reorder_rate
+FROM lines l JOIN parsed_products p USING (product_id) JOIN aisles a ON a.aisle_id = p.aisle_id
+GROUP BY a.aisle ORDER BY reorder_rate DESC, a.aisle
+"""

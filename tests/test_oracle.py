@@ -26,6 +26,9 @@ CASES = [
     (ex.reordered_counts, ex.REORDERED_COUNTS_SQL),
     (ex.frequent_user_count, ex.FREQUENT_USER_COUNT_SQL),
     (ex.hot_products_topk, ex.HOT_PRODUCTS_TOPK_SQL),
+    (ex.reorder_rate_by_cart_position, ex.REORDER_RATE_BY_CART_POSITION_SQL),
+    (ex.reorder_rate_by_order_gap, ex.REORDER_RATE_BY_ORDER_GAP_SQL),
+    (ex.aisle_reorder_rates, ex.AISLE_REORDER_RATES_SQL),
     (fe.order_history, fe.ORDER_HISTORY_SQL),
     (fe.prior_lines_with_user, fe.PRIOR_LINES_WITH_USER_SQL),
     (fe.next_order_lines, fe.NEXT_ORDER_LINES_SQL),
@@ -82,7 +85,7 @@ CASES = [
 ODD_CASES = {
     "order_history", "lines_with_catalog", "label_candidates", "user_profile", "favorite_department",
     "build_user_features", "build_training_set", "fill_feature_defaults", "dirty_line_audit", "duplicate_keys",
-    "normalize_products", "department_reorder_rates", "stratified_split", "roc_auc", "replay_order_events",
+    "normalize_products", "department_reorder_rates", "aisle_reorder_rates", "reorder_rate_by_order_gap", "stratified_split", "roc_auc", "replay_order_events",
 }
 
 
