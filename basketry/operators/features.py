@@ -2,9 +2,8 @@
 
 Aggregates run with partial (map-side) aggregation, so a customer or product
 holding a large share of all lines is combined inside each task before the
-shuffle.  Favourites use Spark's ``mode`` aggregate, whose buffer is bounded
-by the value domain (hours, weekdays, aisles, departments), instead of a
-rank window over a shuffled group.
+shuffle.  Favourites are a count per (user, value) followed by ``max_by``,
+both hash aggregates, instead of a rank window over a shuffled group.
 """
 
 from __future__ import annotations
@@ -15,22 +14,18 @@ from pyspark.sql import functions as F
 from basketry.operators.cleaning import history_lines, normalize_products, order_history, orders_in
 from basketry.session import sized_broadcast
 
-# Rank given to NULL when it competes in a favourite: above every int id, so
-# NULL wins only with a strictly higher count ("ties take the smallest value,
-# NULL ranked last").
-_NULL_RANK = 2**31
+def favorite(df: DataFrame, value: str, name: str, key: str = "user_id") -> DataFrame:
+    """Most frequent ``value`` per ``key``: ties take the smallest, NULL last.
 
-
-def most_frequent(col: str | Column, count_nulls: bool = False) -> Column:
-    """Aggregate: the most frequent value, the smallest one on ties.
-
-    With ``count_nulls`` NULL takes part as a value that loses every tie.
+    Two hash aggregates: a count per (key, value), which partial aggregation
+    shrinks inside each task, then ``max_by`` per key over those counts.  A
+    key's groups are bounded by the value domain (hours, weekdays, aisles,
+    departments), so a customer with a huge history stays cheap.  NULL is a
+    value of its own that wins only with a strictly higher count.
     """
-    c = F.col(col) if isinstance(col, str) else col
-    if not count_nulls:
-        return F.mode(c, deterministic=True)
-    ranked = F.mode(F.coalesce(c.cast("bigint"), F.lit(_NULL_RANK)), deterministic=True)
-    return F.when(ranked != F.lit(_NULL_RANK), ranked.cast("int"))
+    counts = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
+    rank = F.struct(F.col("_n"), F.col(value).isNotNull().cast("int"), -F.col(value).cast("bigint"))
+    return counts.groupBy(key).agg(F.max_by(F.col(value), rank).alias(name))
 
 
 def catalog_ids(products: DataFrame) -> DataFrame:
@@ -47,20 +42,11 @@ def user_order_stats(orders: DataFrame) -> DataFrame:
 
 
 def favorite_hour(orders: DataFrame) -> DataFrame:
-    return orders.groupBy("user_id").agg(most_frequent("order_hour_of_day").alias("favorite_hour"))
+    return favorite(orders, "order_hour_of_day", "favorite_hour")
 
 
 def favorite_day(orders: DataFrame) -> DataFrame:
-    return orders.groupBy("user_id").agg(most_frequent("order_dow").alias("favorite_day"))
-
-
-def _order_features(orders: DataFrame) -> DataFrame:
-    return orders.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("total_orders"),
-        F.avg("days_since_prior_order").alias("avg_days_between_orders"),
-        most_frequent("order_hour_of_day").alias("favorite_hour"),
-        most_frequent("order_dow").alias("favorite_day"),
-    )
+    return favorite(orders, "order_dow", "favorite_day")
 
 
 def _history_with_catalog(orders: DataFrame, prior: DataFrame, products: DataFrame) -> DataFrame:
@@ -69,14 +55,12 @@ def _history_with_catalog(orders: DataFrame, prior: DataFrame, products: DataFra
 
 def favorite_department(orders: DataFrame, prior: DataFrame, products: DataFrame) -> DataFrame:
     """Department with most of a user's lines; each empty order votes NULL."""
-    hist = _history_with_catalog(orders, prior, products)
-    return hist.groupBy("user_id").agg(most_frequent("department_id", count_nulls=True).alias("favorite_department"))
+    return favorite(_history_with_catalog(orders, prior, products), "department_id", "favorite_department")
 
 
 def favorite_aisle(orders: DataFrame, prior: DataFrame, products: DataFrame) -> DataFrame:
     """Aisle with most of a user's lines; each empty order votes NULL."""
-    hist = _history_with_catalog(orders, prior, products)
-    return hist.groupBy("user_id").agg(most_frequent("aisle_id", count_nulls=True).alias("favorite_aisles"))
+    return favorite(_history_with_catalog(orders, prior, products), "aisle_id", "favorite_aisles")
 
 
 def basket_sizes(orders: DataFrame, prior: DataFrame) -> DataFrame:
@@ -99,19 +83,27 @@ def user_reorder_rate(orders: DataFrame, prior: DataFrame) -> DataFrame:
 def user_features(orders: DataFrame, prior: DataFrame, products: DataFrame) -> DataFrame:
     """The eight per-user features, one row per user of ``orders``.
 
-    Two aggregates, both keyed by user: one over orders (count, gap, modal
-    hour and weekday) and one over the order history joined to the broadcast
-    catalogue (line count, reorder rate, modal department and aisle).  Both
-    come out hash-partitioned by user, so their join needs no new shuffle.
+    Order statistics and the modal hour and weekday come from the orders;
+    line count, reorder rate and the modal department and aisle from the
+    order history joined to the broadcast catalogue.  Every part is an
+    aggregate keyed by user, so the parts are joined without a new shuffle.
     """
     hist = _history_with_catalog(orders, prior, products)
     line_stats = hist.groupBy("user_id").agg(
-        F.count("product_id").alias("n_lines"),
-        F.avg("reordered").alias("overall_reorder_rate"),
-        most_frequent("department_id", count_nulls=True).alias("favorite_department"),
-        most_frequent("aisle_id", count_nulls=True).alias("favorite_aisles"),
+        F.count("product_id").alias("n_lines"), F.avg("reordered").alias("overall_reorder_rate")
     )
-    return _order_features(orders).join(line_stats, "user_id", "inner").select(
+    parts = [
+        user_order_stats(orders),
+        line_stats,
+        favorite_hour(orders),
+        favorite_day(orders),
+        favorite(hist, "department_id", "favorite_department"),
+        favorite(hist, "aisle_id", "favorite_aisles"),
+    ]
+    joined = parts[0]
+    for part in parts[1:]:
+        joined = joined.join(part, "user_id", "inner")
+    return joined.select(
         "user_id",
         "total_orders",
         "avg_days_between_orders",
@@ -129,13 +121,15 @@ def user_profile(orders: DataFrame, prior: DataFrame) -> DataFrame:
     lines = history_lines(orders_in(orders, "prior"), prior)
     per_order = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("basket"))
     prior_orders = orders_in(orders, "prior").join(per_order, "order_id", "inner")
-    return prior_orders.groupBy("user_id").agg(
+    stats = prior_orders.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.avg("days_since_prior_order").alias("avg_days_between_order"),
         F.median("days_since_prior_order").alias("median_days_between_order"),
         F.avg("basket").alias("avg_basket_size"),
-        most_frequent("order_hour_of_day").alias("favourite_hour"),
-        most_frequent("order_dow").alias("favourite_dow"),
+    )
+    return (
+        stats.join(favorite(prior_orders, "order_hour_of_day", "favourite_hour"), "user_id", "inner")
+        .join(favorite(prior_orders, "order_dow", "favourite_dow"), "user_id", "inner")
     )
 
 
