@@ -230,3 +230,8 @@ def aisle_reorder_rates(prior: DataFrame, products: DataFrame, aisles: DataFrame
         .agg(F.count(F.lit(1)).alias("lines"), F.avg("reordered").alias("reorder_rate"))
         .orderBy(F.col("reorder_rate").desc(), F.col("aisle").asc())
     )
+
+
+def value_counts(df: DataFrame, column: str) -> DataFrame:
+    """Frequency of each value of one column (NULL included), most frequent first."""
+    return df.groupBy(column).agg(F.count(F.lit(1)).alias("rows")).orderBy(F.col("rows").desc(), F.col(column).asc_nulls_last())

@@ -33,3 +33,24 @@ def test_copies_equal_sources(spark):
     rows = batch.copy_feature_datasets(spark, data_dir("sf0.001")).collect()
     assert {r.dataset for r in rows} == {"user_features", "product_features", "up_features", "final_dataset"}
     assert all(r.source_rows == r.copied_rows > 0 for r in rows)
+
+
+def test_csv_with_doubled_quotes_keeps_columns(spark, tmp_path):
+    # Made-up catalogue export whose product name holds a comma and doubled quotes.
+    path = tmp_path / "products.csv"
+    path.write_text('product_id,product_name,aisle_id,department_id\n2,"Scissors 5"", Blunt",87,17\n3,Tea,4,3\n')
+    from basketry.operators.cleaning import normalize_products
+    from basketry.sources.tables import read_csv
+
+    rows = normalize_products(read_csv(spark, str(path))).orderBy("product_id").collect()
+    assert [(r.product_id, r.product_name, r.aisle_id, r.department_id) for r in rows] == [
+        (2, 'Scissors 5", Blunt', 87, 17),
+        (3, "Tea", 4, 3),
+    ]
+
+
+def test_value_counts(spark):
+    from basketry.operators.explore import value_counts
+
+    df = spark.createDataFrame([("prior",), ("prior",), ("train",), (None,)], "eval_set string")
+    assert [tuple(r) for r in value_counts(df, "eval_set").collect()] == [("prior", 2), ("train", 1), (None, 1)]
