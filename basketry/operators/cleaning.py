@@ -16,22 +16,22 @@ ORDER_KEYS = ("order_id", "user_id", "eval_set", "order_number")
 def known_lines(lines: DataFrame) -> DataFrame:
     """Lines that name a product, each distinct line once.
 
-    The rows are hash-partitioned by ``order_id`` before the de-duplication:
-    that partitioning satisfies the clustering the de-duplication needs and
-    is the one the join with the orders needs next, so one shuffle serves
-    both.  The explicit order-id test equals the filter an inner join infers,
-    so inner and outer joins of these lines share one reusable exchange.
+    The de-duplication hashes whole lines, so one huge order is spread over
+    many tasks, and partial aggregation drops repeats before the shuffle.
+    The explicit order-id test equals the filter an inner join infers, so the
+    plans built on these lines share one reusable exchange.
     """
     keep = F.col("product_id").isNotNull() & F.col("order_id").isNotNull()
-    return lines.where(keep).repartition("order_id").dropDuplicates(list(LINE_COLUMNS))
+    return lines.where(keep).dropDuplicates(list(LINE_COLUMNS))
 
 
 def history_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Distinct lines with a product whose order is known, with its user.
 
     Orphan lines (order not in ``orders``) and lines without a product are
-    dropped; exact repeats count once.  Columns: the four line columns plus
-    user_id, eval_set and order_number.
+    dropped; exact repeats count once.  The inner join lets adaptive
+    execution split a hot order's partition.  Columns: the four line columns
+    plus user_id, eval_set and order_number.
     """
     return orders.join(known_lines(lines), "order_id", "inner").select(*LINE_COLUMNS, *ORDER_KEYS[1:])
 
@@ -42,8 +42,21 @@ def order_history(orders: DataFrame, lines: DataFrame) -> DataFrame:
     An order without lines keeps one row whose line columns are NULL; lines
     of unknown orders do not appear.  This is the base of the user features:
     an empty held-out order counts as a basket of size zero.
+
+    Built as an inner join (whose hot orders adaptive execution can split)
+    plus the orders missing from the distinct order ids of the lines (an
+    anti join against an aggregate with one row per order), rather than one
+    outer join whose line side cannot be split.
     """
-    return orders.join(known_lines(lines), "order_id", "left")
+    known = known_lines(lines)
+    with_lines = orders.join(known, "order_id", "inner")
+    ordered = known.select("order_id").distinct()
+    empty = orders.join(ordered, "order_id", "left_anti").select(
+        *orders.columns,
+        *[F.lit(None).cast(known.schema[c].dataType).alias(c) for c in LINE_COLUMNS if c != "order_id"],
+    )
+    line_cols = [c for c in LINE_COLUMNS if c != "order_id"]
+    return with_lines.select(*orders.columns, *line_cols).unionByName(empty)
 
 
 def normalize_products(products: DataFrame) -> DataFrame:
