@@ -135,20 +135,28 @@ def stream_intake_totals(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def decode_order_events(spark: SparkSession, base: str) -> DataFrame:
-    """Stream the topic through decoding into a checkpointed Parquet sink."""
-    run = run_folder(spark, base, "decode")
-    publish_topic_files(Sources(spark, base).order_stream, f"{run}/topic")
-    messages = read_topic_files(spark, f"{run}/topic")
-    pairs = sc.event_pairs(decode_messages(messages)).select(*PAIR_COLUMNS)
+def run_decode_stream(spark: SparkSession, topic: str, sink: str, checkpoint: str) -> None:
+    """Decode the file-backed topic into a Parquet sink of pairs.
+
+    The file sink and the checkpoint make the output exactly-once: a restart
+    resumes after the last committed batch and never writes a pair twice.
+    """
+    pairs = sc.event_pairs(decode_messages(read_topic_files(spark, topic))).select(*PAIR_COLUMNS)
     query = (
         pairs.writeStream.format("parquet")
-        .option("path", f"{run}/pairs")
-        .option("checkpointLocation", f"{run}/checkpoint")
+        .option("path", sink)
+        .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+
+
+def decode_order_events(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the topic through decoding into a checkpointed Parquet sink."""
+    run = run_folder(spark, base, "decode")
+    publish_topic_files(Sources(spark, base).order_stream, f"{run}/topic")
+    run_decode_stream(spark, f"{run}/topic", f"{run}/pairs", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/pairs").select(*PAIR_COLUMNS)
 
 

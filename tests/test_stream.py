@@ -172,3 +172,19 @@ def test_unknown_keys_get_defaults(spark):
     assert row["favorite_department"] == -1 and row["favorite_aisles"] == -1
     others = [v for k, v in row.items() if k not in ("event_partition", "event_offset", "position", "user_id", "product_id", "favorite_department", "favorite_aisles")]
     assert all(v == 0 for v in others)
+
+
+def test_decode_restart_resumes_without_repeats(spark):
+    base = data_dir("sf0.001")
+    run = tempfile.mkdtemp(prefix="decode-")
+    messages = Sources(spark, base).order_stream
+    first = messages.where(F.col("event_partition") == 0)
+    publish_topic_files(first, f"{run}/topic", messages_per_file=20)
+    st.run_decode_stream(spark, f"{run}/topic", f"{run}/pairs", f"{run}/ck")
+    after_first = spark.read.parquet(f"{run}/pairs").count()
+    st.run_decode_stream(spark, f"{run}/topic", f"{run}/pairs", f"{run}/ck")
+    assert spark.read.parquet(f"{run}/pairs").count() == after_first
+    publish_topic_files(messages.where(F.col("event_partition") != 0), f"{run}/topic", messages_per_file=20)
+    st.run_decode_stream(spark, f"{run}/topic", f"{run}/pairs", f"{run}/ck")
+    want = sc.event_pairs(decode_messages(messages)).count()
+    assert spark.read.parquet(f"{run}/pairs").count() == want
