@@ -77,3 +77,24 @@ def test_models_learn_a_threshold_and_round_trip(spark):
         assert both.where(F.col("probability") != F.col("p2")).count() == 0
     only_noise = mdl.predict(mdl.fit(mdl.LOGISTIC, train, ["noise"]), test)
     assert met.classification_metrics(only_noise).first().accuracy < 0.8
+
+
+def test_metrics_agree_with_mllib_evaluators(spark):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
+
+    rnd = random.Random(5)
+    rows = []
+    for i in range(500):
+        y = int(rnd.random() < 0.35)
+        p = min(1.0, max(0.0, rnd.gauss(0.35 + 0.3 * y, 0.2)))
+        rows.append((i, y, p, int(p > 0.5)))
+    df = spark.createDataFrame(rows, "id long, label int, probability double, prediction int")
+    mine = met.classification_metrics(df).first()
+    pred = df.select(F.col("label").cast("double").alias("label"), F.col("prediction").cast("double").alias("prediction"))
+    acc = MulticlassClassificationEvaluator(metricName="accuracy").evaluate(pred)
+    f1w = MulticlassClassificationEvaluator(metricName="f1").evaluate(pred)
+    assert abs(mine.accuracy - acc) < 1e-12 and abs(mine.f1_weighted - f1w) < 1e-12
+    auc = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0).evaluate(
+        df.select(F.col("label").cast("double").alias("label"), "probability")
+    )
+    assert abs(met.roc_auc_frame(df, "probability").first()[0] - auc) < 1e-9
