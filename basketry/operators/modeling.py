@@ -63,7 +63,7 @@ class ModelSpec:
         return Pipeline(stages=stages)
 
 
-# The reference configurations: gradient-boosted trees with 50 rounds, three
+# The model configurations compared: gradient-boosted trees with 50 rounds, three
 # boosted presets (200 rounds; 100 rounds grown deep as leaf-wise boosters
 # do; 100 rounds depth-wise with a larger step), a 100-tree forest and a
 # logistic regression on standardised features.
