@@ -93,20 +93,29 @@ def training_set(labelled: DataFrame, user_f: DataFrame, product_f: DataFrame, u
     )
 
 
+def next_baskets(bought_next: DataFrame) -> DataFrame:
+    """Per user, the set of products of their train order (one order each)."""
+    return bought_next.groupBy("user_id").agg(F.collect_set("product_id").alias("next_products"))
+
+
 def training_set_from_pairs(up_f: DataFrame, bought_next: DataFrame, user_f: DataFrame, product_f: DataFrame) -> DataFrame:
     """The labelled training set built on the pair features.
 
     The pair-feature table has exactly one row per candidate, so it is the
-    base: label it, then attach user and product features.
+    base.  A candidate's label is membership of its product in the user's
+    next basket, so the label, user-feature and pair-feature joins all run on
+    ``user_id``: pair features arrive partitioned (or bucketed) by user and
+    are never shuffled again.  A next basket is one order, so the per-user
+    set stays small even for a customer with a huge history.
     """
-    with_pairs = up_f.select("user_id", "product_id", *PAIR_FEATURES).join(
-        bought_next.select("user_id", "product_id", F.lit(1).alias("_hit")), ["user_id", "product_id"], "left"
-    )
-    return (
-        with_pairs.join(user_f.select("user_id", *USER_FEATURES), "user_id", "left")
+    joined = (
+        up_f.select("user_id", "product_id", *PAIR_FEATURES)
+        .join(user_f.select("user_id", *USER_FEATURES), "user_id", "left")
+        .join(next_baskets(bought_next), "user_id", "left")
         .join(product_f.select("product_id", *PRODUCT_FEATURES), "product_id", "left")
-        .select("user_id", "product_id", F.coalesce(F.col("_hit"), F.lit(0)).alias("label"), *FEATURES)
     )
+    label = F.coalesce(F.array_contains("next_products", F.col("product_id")).cast("int"), F.lit(0))
+    return joined.select("user_id", "product_id", label.alias("label"), *FEATURES)
 
 
 def next_basket_features(next_lines: DataFrame, user_f: DataFrame, product_f: DataFrame, up_f: DataFrame) -> DataFrame:

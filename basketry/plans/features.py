@@ -334,8 +334,8 @@ NORMALIZE_PRODUCTS_SQL = f"WITH {PARSED_PRODUCTS_SQL} SELECT * FROM parsed_produ
 # ---------------------------------------------------------------- feature tables
 
 
-def _publish(df: DataFrame, name: str) -> DataFrame:
-    qualified = publish_table(df, name)
+def _publish(df: DataFrame, name: str, bucket_by: tuple[str, ...] = ()) -> DataFrame:
+    qualified = publish_table(df, name, bucket_by=bucket_by)
     table = read_table(df.sparkSession, qualified)
     log.info("published %s with %d rows", qualified, table.count())
     return table
@@ -361,12 +361,14 @@ def publish_feature_tables(spark: SparkSession, base: str) -> dict[str, DataFram
 
     The (user, product) aggregate is checkpointed once and feeds both the
     pair and the product features; the training set is joined from the
-    published tables, so each aggregate runs once.
+    published tables, so each aggregate runs once.  User and pair features
+    are bucketed alike by user, so their join reads matching buckets without
+    shuffling the pair table.
     """
     pipe = FeaturePipeline.at(spark, base).with_materialized_pairs()
-    user_f = _publish(pipe.user_features, "user_features")
+    user_f = _publish(pipe.user_features, "user_features", bucket_by=("user_id",))
     product_f = _publish(pipe.product_features, "product_features")
-    up_f = _publish(pipe.up_features, "up_features")
+    up_f = _publish(pipe.up_features, "up_features", bucket_by=("user_id",))
     final = joins.training_set_from_pairs(up_f, pipe.bought_next, user_f, product_f)
     final_t = _publish(final, "final_dataset")
     return {"user_features": user_f, "product_features": product_f, "up_features": up_f, "final_dataset": final_t}

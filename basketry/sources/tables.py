@@ -91,19 +91,38 @@ def table_name(name: str, namespace: str = DEFAULT_NAMESPACE) -> str:
     return name if "." in name else f"{namespace}.{name}"
 
 
-def publish_table(df: DataFrame, name: str, namespace: str = DEFAULT_NAMESPACE, partition_by: tuple[str, ...] = ()) -> str:
+def publish_table(
+    df: DataFrame,
+    name: str,
+    namespace: str = DEFAULT_NAMESPACE,
+    partition_by: tuple[str, ...] = (),
+    bucket_by: tuple[str, ...] = (),
+    buckets: int | None = None,
+) -> str:
     """Create or replace a catalog table and return its qualified name.
 
-    On a catalog that supports atomic replacement (a V2 catalog such as
-    Iceberg) ``writeTo(...).createOrReplace()`` is used; the built-in session
-    catalog gets an overwriting ``saveAsTable``.
+    With ``bucket_by`` the table is bucketed (and sorted) by those columns
+    into ``buckets`` buckets (default: the session's shuffle partitions), so
+    later joins of tables bucketed alike on those keys need no shuffle.
+    The built-in session catalog gets an overwriting ``saveAsTable``; on a V2
+    catalog with atomic replacement (such as Iceberg) ``writeTo`` would be
+    used instead.
     """
-    ensure_namespace(df.sparkSession, namespace)
+    spark = df.sparkSession
+    ensure_namespace(spark, namespace)
     qualified = table_name(name, namespace)
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(qualified)
+    if bucket_by:
+        n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        writer = writer.bucketBy(n, *bucket_by).sortBy(*bucket_by)
+    # The table is written at its namespace's location explicitly: a catalog
+    # that forgot the table (the in-memory catalog of an earlier session)
+    # would otherwise refuse to create it over the existing folder.
+    ns, _, short = qualified.rpartition(".")
+    location = spark.catalog.getDatabase(ns).locationUri.rstrip("/") + "/" + short
+    writer.option("path", location).saveAsTable(qualified)
     return qualified
 
 
