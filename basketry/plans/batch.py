@@ -12,7 +12,15 @@ from basketry.plans.features import publish_feature_tables
 from basketry.plans.pipeline import FeaturePipeline
 from basketry.schemas import BATCH_SOURCES
 from basketry.session import DEFAULT_NAMESPACE, ensure_namespace, materialize, work_path
-from basketry.sources.tables import Sources, catalog_inventory as list_catalog, copy_datasets, publish_table, read_table, row_counts
+from basketry.sources.tables import (
+    Sources,
+    copy_datasets,
+    publish_table,
+    read_table,
+    row_counts,
+    table_location,
+)
+from basketry.sources.tables import catalog_inventory as list_catalog
 
 # Namespace of the keyed feature stores read by the scoring stream.
 STORE_NAMESPACE = "basket_store"
@@ -94,12 +102,7 @@ def copy_feature_datasets(spark: SparkSession, base: str) -> DataFrame:
     tables = publish_feature_tables(spark, base)
     tag = hashlib.md5(base.rstrip("/").encode()).hexdigest()[:12]
     target_root = work_path(spark, "copies", tag)
-    staged_root = work_path(spark, "published", tag)
-    paths = {}
-    for name, df in tables.items():
-        path = f"{staged_root}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        paths[name] = path
+    paths = {name: table_location(spark, name) for name in tables}
     targets = copy_datasets(spark, paths, target_root)
     parts = []
     for name, df in tables.items():

@@ -120,12 +120,16 @@ def publish_table(
     # The table is written at its namespace's location explicitly: a catalog
     # that forgot the table (the in-memory catalog of an earlier session)
     # would otherwise refuse to create it over the existing folder.
-    ns, _, short = qualified.rpartition(".")
-    location = spark.catalog.getDatabase(ns).locationUri.rstrip("/") + "/" + short
-    writer.option("path", location).saveAsTable(qualified)
+    writer.option("path", table_location(spark, qualified)).saveAsTable(qualified)
     return qualified
 
 
+def table_location(spark: SparkSession, name: str, namespace: str = DEFAULT_NAMESPACE) -> str:
+    """Folder of a table published by :func:`publish_table`."""
+    ns, _, short = table_name(name, namespace).rpartition(".")
+    return spark.catalog.getDatabase(ns).locationUri.rstrip("/") + "/" + short
+
+
 def read_table(spark: SparkSession, name: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     return spark.table(table_name(name, namespace))
 
