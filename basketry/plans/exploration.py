@@ -40,6 +40,7 @@ DESCRIBE_ORDERS_SQL = " UNION ALL ".join(
 
 
 def distinct_users(spark: SparkSession, base: str) -> DataFrame:
+    """Exact number of distinct customers in the orders table."""
     return explore.distinct_users(Sources(spark, base).orders)
 
 
@@ -47,6 +48,7 @@ DISTINCT_USERS_SQL = "SELECT count(DISTINCT user_id) AS users FROM shop_orders"
 
 
 def global_reorder_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Line count and reorder share over the history lines as delivered."""
     return explore.global_reorder_rate(Sources(spark, base).prior)
 
 
@@ -54,6 +56,7 @@ GLOBAL_REORDER_RATE_SQL = "SELECT count(*) AS lines, avg(reordered) AS reorder_r
 
 
 def mean_orders_per_user(spark: SparkSession, base: str) -> DataFrame:
+    """Mean number of orders per customer, all evaluation sets."""
     return explore.mean_orders_per_user(Sources(spark, base).orders)
 
 
@@ -61,6 +64,7 @@ MEAN_ORDERS_PER_USER_SQL = "SELECT avg(n) AS mean_orders FROM (SELECT user_id, c
 
 
 def mean_basket_size(spark: SparkSession, base: str) -> DataFrame:
+    """Mean number of lines per history order that has lines (rows as delivered)."""
     return explore.mean_basket_size(Sources(spark, base).prior)
 
 
@@ -68,6 +72,7 @@ MEAN_BASKET_SIZE_SQL = "SELECT avg(n) AS mean_basket FROM (SELECT order_id, coun
 
 
 def orders_by_weekday(spark: SparkSession, base: str) -> DataFrame:
+    """Orders per weekday with the weekday's name, Sunday first."""
     return explore.orders_by_weekday(Sources(spark, base).orders)
 
 
@@ -80,6 +85,7 @@ FROM shop_orders GROUP BY order_dow ORDER BY order_dow
 
 
 def orders_by_gap(spark: SparkSession, base: str) -> DataFrame:
+    """Orders per value of days since the previous order (first orders dropped)."""
     return explore.orders_by_gap(Sources(spark, base).orders)
 
 
@@ -90,6 +96,7 @@ WHERE days_since_prior_order IS NOT NULL GROUP BY 1 ORDER BY 1
 
 
 def orders_by_hour(spark: SparkSession, base: str) -> DataFrame:
+    """Orders per hour of the day."""
     return explore.orders_by_hour(Sources(spark, base).orders)
 
 
@@ -97,6 +104,7 @@ ORDERS_BY_HOUR_SQL = "SELECT order_hour_of_day, count(*) AS orders FROM shop_ord
 
 
 def peak_hour(spark: SparkSession, base: str) -> DataFrame:
+    """The busiest ordering hour and its order count (earliest hour on ties)."""
     return explore.peak_hour(Sources(spark, base).orders)
 
 
@@ -107,6 +115,7 @@ GROUP BY 1 ORDER BY orders DESC, peak_hour ASC LIMIT 1
 
 
 def eval_set_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Orders per evaluation set (prior, train, test)."""
     return explore.eval_set_counts(Sources(spark, base).orders)
 
 
@@ -114,6 +123,7 @@ EVAL_SET_COUNTS_SQL = "SELECT eval_set, count(*) AS orders FROM shop_orders GROU
 
 
 def reordered_counts(spark: SparkSession, base: str) -> DataFrame:
+    """History and train lines counted by their reordered flag."""
     src = Sources(spark, base)
     return explore.reordered_counts({"order_products_prior": src.prior, "order_products_train": src.train})
 
@@ -126,6 +136,7 @@ SELECT 'order_products_train' AS table_name, reordered, count(*) AS lines FROM o
 
 
 def frequent_user_count(spark: SparkSession, base: str, more_than: int = 20) -> DataFrame:
+    """Customers with more than ``more_than`` orders."""
     return explore.frequent_user_count(Sources(spark, base).orders, more_than)
 
 
@@ -135,6 +146,7 @@ SELECT count(*) AS users FROM (SELECT user_id FROM shop_orders GROUP BY user_id
 
 
 def department_reorder_rates(spark: SparkSession, base: str) -> DataFrame:
+    """Departments ranked by the reorder share of their history lines."""
     src = Sources(spark, base)
     return explore.department_reorder_rates(src.prior, src.products, src.departments)
 
@@ -158,6 +170,7 @@ GROUP BY d.department ORDER BY reorder_rate DESC, d.department
 
 
 def hot_products_topk(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """The k most bought products with name and share of all history lines."""
     src = Sources(spark, base)
     return explore.hot_products_topk(src.prior, src.products, k)
 
@@ -172,10 +185,12 @@ FROM top t LEFT JOIN products p USING (product_id) WHERE rank <= 10
 
 
 def approx_basket_size_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Median, 90th and 99th percentile of basket size within 1% rank error."""
     return explore.approx_basket_size_quantiles(Sources(spark, base).prior)
 
 
 def approx_product_unique_users(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct buyers per product from HyperLogLog sketches (for very large data)."""
     src = Sources(spark, base)
     return explore.approx_product_unique_users(src.orders, src.prior)
 

@@ -147,6 +147,7 @@ ORDER_HISTORY_SQL = f"WITH {HISTORY_SQL} SELECT * FROM hist"
 
 
 def prior_lines_with_user(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct lines of prior orders with the customer and order number."""
     src = Sources(spark, base)
     return joins.prior_lines(src.orders, src.prior)
 
@@ -159,6 +160,7 @@ WHERE l.product_id IS NOT NULL AND o.eval_set = 'prior'
 
 
 def next_order_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct train lines with their order's attributes (NULL for unknown orders)."""
     src = Sources(spark, base)
     return joins.next_order_lines(src.orders, src.train).select(
         "order_id", "product_id", "add_to_cart_order", "reordered", *ORDER_COLUMNS[1:]
@@ -173,6 +175,7 @@ FROM (SELECT DISTINCT * FROM order_products_train WHERE product_id IS NOT NULL)
 
 
 def lines_with_catalog(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct history lines with integer aisle and department ids and the department name."""
     src = Sources(spark, base)
     lines = cleaning.known_lines(src.prior)
     return joins.with_catalog(lines, src.products, src.departments).select(
@@ -202,6 +205,7 @@ WHERE l.order_id IN (SELECT order_id FROM shop_orders WHERE user_id IN (SELECT u
 
 
 def candidate_pairs(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct (customer, product) pairs of the history: the reorder candidates."""
     return FeaturePipeline.at(spark, base).candidates
 
 
@@ -209,6 +213,7 @@ CANDIDATE_PAIRS_SQL = f"WITH {LINES_SQL} SELECT DISTINCT user_id, product_id FRO
 
 
 def label_candidates(spark: SparkSession, base: str, labelled_users_only: bool = False) -> DataFrame:
+    """Candidates labelled 1 when bought again in the customer's train order, else 0."""
     pipe = FeaturePipeline.at(spark, base)
     if not labelled_users_only:
         return pipe.labels
@@ -220,6 +225,7 @@ def label_candidates(spark: SparkSession, base: str, labelled_users_only: bool =
 
 
 def user_order_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Orders per customer and their mean gap in days."""
     return feat.user_order_stats(Sources(spark, base).orders)
 
 
@@ -230,6 +236,7 @@ FROM shop_orders GROUP BY user_id
 
 
 def basket_sizes(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct known lines of every order, 0 for orders without history lines."""
     src = Sources(spark, base)
     return feat.basket_sizes(src.orders, src.prior)
 
@@ -238,6 +245,7 @@ BASKET_SIZES_SQL = f"WITH {HISTORY_SQL} SELECT user_id, order_id, count(product_
 
 
 def user_basket_size(spark: SparkSession, base: str) -> DataFrame:
+    """Mean basket size per customer, held-out orders counted as empty."""
     src = Sources(spark, base)
     return feat.user_basket_size(src.orders, src.prior)
 
@@ -250,6 +258,7 @@ GROUP BY user_id
 
 
 def user_reorder_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Reorder share of each customer's history lines (NULL without lines)."""
     src = Sources(spark, base)
     return feat.user_reorder_rate(src.orders, src.prior)
 
@@ -258,6 +267,7 @@ USER_REORDER_RATE_SQL = f"WITH {HISTORY_SQL} SELECT user_id, avg(reordered) AS o
 
 
 def favorite_hour(spark: SparkSession, base: str) -> DataFrame:
+    """Each customer's most frequent ordering hour (smallest on ties)."""
     return feat.favorite_hour(Sources(spark, base).orders)
 
 
@@ -265,6 +275,7 @@ FAVORITE_HOUR_SQL = f"WITH {_favorite_sql('favorite_hour', 'shop_orders', 'order
 
 
 def favorite_day(spark: SparkSession, base: str) -> DataFrame:
+    """Each customer's most frequent ordering weekday (smallest on ties)."""
     return feat.favorite_day(Sources(spark, base).orders)
 
 
@@ -272,6 +283,7 @@ FAVORITE_DAY_SQL = f"WITH {_favorite_sql('favorite_day', 'shop_orders', 'order_d
 
 
 def favorite_department(spark: SparkSession, base: str) -> DataFrame:
+    """Department holding most of each customer's lines; empty orders vote NULL."""
     src = Sources(spark, base)
     return feat.favorite_department(src.orders, src.prior, src.products)
 
@@ -283,6 +295,7 @@ FAVORITE_DEPARTMENT_SQL = (
 
 
 def favorite_aisle(spark: SparkSession, base: str) -> DataFrame:
+    """Aisle holding most of each customer's lines; empty orders vote NULL."""
     src = Sources(spark, base)
     return feat.favorite_aisle(src.orders, src.prior, src.products)
 
@@ -293,6 +306,7 @@ FAVORITE_AISLE_SQL = (
 
 
 def user_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Per customer over prior orders with lines: count, mean and median gap, basket, modes."""
     src = Sources(spark, base)
     return feat.user_profile(src.orders, src.prior)
 
@@ -312,6 +326,7 @@ FROM po JOIN favourite_hour USING (user_id) JOIN favourite_dow USING (user_id) G
 
 
 def product_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Per product over prior-order lines: count, reorder share, buyers, cart position."""
     src = Sources(spark, base)
     return feat.product_profile(src.orders, src.prior)
 
@@ -325,6 +340,7 @@ FROM lines WHERE eval_set = 'prior' GROUP BY product_id
 
 
 def normalize_products(spark: SparkSession, base: str) -> DataFrame:
+    """The catalogue with integer aisle and department ids (bad text becomes NULL)."""
     return cleaning.normalize_products(Sources(spark, base).products)
 
 
@@ -380,6 +396,7 @@ def build_training_set(spark: SparkSession, base: str) -> DataFrame:
 
 
 def next_basket_features(spark: SparkSession, base: str) -> DataFrame:
+    """Features of what each customer actually bought next, first-time products too."""
     return FeaturePipeline.at(spark, base).next_basket
 
 

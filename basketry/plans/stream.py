@@ -64,6 +64,7 @@ def published_snapshot(spark: SparkSession) -> sc.FeatureSnapshot:
 
 
 def order_clock(spark: SparkSession, base: str) -> DataFrame:
+    """Per-customer running day count and hour clock of every order."""
     return clock.order_clock(Sources(spark, base).orders).select("order_id", "user_id", "cumulative_days", "timestamp_hour")
 
 
@@ -77,6 +78,7 @@ FROM shop_orders
 
 
 def replayed_events(spark: SparkSession, base: str, n: int = 1000) -> DataFrame:
+    """The n earliest train-order events by clock, as order events."""
     src = Sources(spark, base)
     return clock.earliest_events(clock.order_events(src.orders, src.train), n)
 
@@ -99,6 +101,7 @@ FROM b JOIN c USING (order_id) ORDER BY timestamp_hour, order_id LIMIT 1000
 
 
 def event_users(spark: SparkSession, base: str) -> DataFrame:
+    """How many customers the replayed events cover and the first ten to appear."""
     return clock.event_users(replayed_events(spark, base, 1000), 10)
 
 
@@ -161,6 +164,7 @@ def decode_order_events(spark: SparkSession, base: str) -> DataFrame:
 
 
 def valid_pairs(spark: SparkSession, base: str) -> DataFrame:
+    """Decoded (user, product) pairs of the topic with both ids present."""
     pairs = sc.event_pairs(decode_messages(Sources(spark, base).order_stream))
     return sc.split_invalid(pairs)[0]
 

@@ -72,6 +72,7 @@ SELECT DISTINCT user_id FROM shop_orders WHERE user_id NOT IN (
 
 
 def sample_rows_fixed(spark: SparkSession, base: str, n: int = 1000) -> DataFrame:
+    """The 1000 candidates with the smallest key hash, with that hash."""
     ts = FeaturePipeline.at(spark, base).training_set
     return smp.sample_n(ts.select("user_id", "product_id", "label"), ("user_id", "product_id"), n, seed=42, purpose="pick")
 
@@ -83,6 +84,7 @@ FROM ({LABELS_SQL}) ORDER BY sample_key, user_id, product_id LIMIT 1000
 
 
 def balance_classes(spark: SparkSession, base: str, negative_fraction: float = 0.065) -> DataFrame:
+    """All positive candidates and a reproducible 6.5% of the negatives."""
     ts = FeaturePipeline.at(spark, base).training_set.where(F.col("product_id").isNotNull())
     return smp.balance_classes(ts.select("user_id", "product_id", "label"), negative_fraction)
 
@@ -94,6 +96,7 @@ WHERE label = 1 OR {_hash_sql("balance", "user_id", "product_id")} < 0.065
 
 
 def random_split(spark: SparkSession, base: str) -> DataFrame:
+    """Candidates split 80/20 into train and test by key hash."""
     ts = FeaturePipeline.at(spark, base).training_set
     return smp.random_split(ts.select("user_id", "product_id", "label"))
 
@@ -106,6 +109,7 @@ FROM ({LABELS_SQL})
 
 
 def stratified_split(spark: SparkSession, base: str) -> DataFrame:
+    """Candidates split 80/20 keeping each label's share exactly."""
     ts = FeaturePipeline.at(spark, base).training_set
     return smp.stratified_split(ts.select("user_id", "product_id", "label"))
 
@@ -140,6 +144,7 @@ SELECT 'balanced' AS stage, label, count(*) AS rows FROM ({BALANCE_CLASSES_SQL})
 
 
 def null_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Missing values per column of the unfilled training set, plus a total."""
     return qa.null_counts(FeaturePipeline.at(spark, base).training_set)
 
 
@@ -172,6 +177,7 @@ CHECKED_KEYS = (
 
 
 def duplicate_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Rows, distinct keys and repeats of each source and feature table."""
     pipe = FeaturePipeline.at(spark, base)
     frames = {
         "user_features": pipe.user_features,
@@ -200,6 +206,7 @@ DUPLICATE_KEYS_SQL = " UNION ALL ".join(_dup_sql(n, k) for n, k in CHECKED_KEYS)
 
 
 def dirty_line_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Counts of each defect of the two line tables, rows as delivered."""
     src = Sources(spark, base)
     return mdl.union_all(
         [
@@ -225,6 +232,7 @@ DIRTY_LINE_AUDIT_SQL = _dirty_sql("order_products_prior", "prior") + " UNION ALL
 
 
 def distinct_feature_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Total rows against distinct feature combinations, with and without label."""
     return qa.distinct_feature_rows(FeaturePipeline.at(spark, base).model_ready, FEATURES)
 
 
@@ -237,6 +245,7 @@ SELECT (SELECT count(*) FROM m) AS total_rows,
 
 
 def split_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Sizes, overlap and coverage of the random split of the candidates."""
     pipe = FeaturePipeline.at(spark, base)
     split = smp.random_split(pipe.training_set.select("user_id", "product_id", "label"))
     return qa.split_audit(split, pipe.candidates)
@@ -251,6 +260,7 @@ FROM s
 
 
 def constant_baseline(spark: SparkSession, base: str) -> DataFrame:
+    """Accuracy of always predicting a reorder on the held-out candidates."""
     ts = FeaturePipeline.at(spark, base).training_set.select("user_id", "product_id", "label")
     return mdl.constant_baseline(smp.random_split(ts).where(F.col("split") == "test"))
 
@@ -278,6 +288,7 @@ FROM ({MODEL_READY_SQL}) WHERE {_hash_sql("split", "user_id", "product_id")} < 0
 
 
 def classification_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Accuracy, per-class precision and recall and F1 of the order-rate stand-in score."""
     return met.classification_metrics(held_out_standin(spark, base))
 
 
@@ -303,6 +314,7 @@ FROM f
 
 
 def classification_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per-class and averaged precision, recall and F1 of the stand-in score."""
     return met.classification_report(held_out_standin(spark, base))
 
 
@@ -318,6 +330,7 @@ UNION ALL SELECT 'weighted avg', coalesce((p0 * (tn + fp) + p1 * (tp + fn)) / nu
 
 
 def confusion_matrix(spark: SparkSession, base: str) -> DataFrame:
+    """Held-out candidates counted by true and predicted label (stand-in score)."""
     return met.confusion_matrix(held_out_standin(spark, base))
 
 
@@ -325,6 +338,7 @@ CONFUSION_MATRIX_SQL = f"SELECT label, prediction, count(*) AS rows FROM ({_STAN
 
 
 def roc_auc(spark: SparkSession, base: str) -> DataFrame:
+    """Exact ROC AUC of the stand-in score and of its hard predictions."""
     return met.roc_auc(held_out_standin(spark, base), "score")
 
 
@@ -341,6 +355,7 @@ ROC_AUC_SQL = f"WITH s AS ({_STANDIN_SQL}) SELECT {_auc_sql('score')} AS auc, {_
 
 
 def assemble_features(spark: SparkSession, base: str) -> DataFrame:
+    """The 17 model features of each candidate as one array in model order."""
     return mdl.assemble(FeaturePipeline.at(spark, base).model_ready)
 
 
@@ -350,6 +365,7 @@ SELECT user_id, product_id, label, [{", ".join(f"{c}::DOUBLE" for c in FEATURES)
 
 
 def standardize_features(spark: SparkSession, base: str) -> DataFrame:
+    """Z-scores of every feature from train-side mean and population deviation."""
     split = smp.random_split(FeaturePipeline.at(spark, base).model_ready)
     return mdl.standardize(split)
 
@@ -364,6 +380,7 @@ st AS (SELECT {", ".join(f"avg({c}::DOUBLE) AS {c}__m, stddev_pop({c}::DOUBLE) A
 
 
 def feature_correlations(spark: SparkSession, base: str) -> DataFrame:
+    """Features ranked by absolute Pearson correlation with the label."""
     return mdl.feature_correlations(FeaturePipeline.at(spark, base).model_ready)
 
 
