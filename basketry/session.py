@@ -16,15 +16,15 @@ DEFAULT_NAMESPACE = "basket"
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def build_session(master: str = "local[*]", app_name: str = "basketry", **conf: str) -> SparkSession:
+def build_session(master: str | None = "local[*]", app_name: str = "basketry", **conf: str) -> SparkSession:
     """A session with the settings the jobs are tuned for.
 
     Adaptive execution stays on so that shuffle partitions are coalesced and
     skewed join partitions split at run time.  Timestamps are handled in UTC.
     """
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
+        builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")

@@ -54,3 +54,18 @@ def test_value_counts(spark):
 
     df = spark.createDataFrame([("prior",), ("prior",), ("train",), (None,)], "eval_set string")
     assert [tuple(r) for r in value_counts(df, "eval_set").collect()] == [("prior", 2), ("train", 1), (None, 1)]
+
+
+def test_catalog_inventory_lists_sources_and_features(spark):
+    from basketry.plans.pipeline import FeaturePipeline
+
+    base = data_dir("sf0.001")
+    got = {r.table_name: r.row_count for r in batch.catalog_inventory(spark, base).collect()}
+    sources = ("shop_orders", "order_products_prior", "order_products_train", "products", "aisles", "departments")
+    assert set(got) == set(sources) | {"user_features", "product_features", "up_features", "final_dataset"}
+    con = duck(base)
+    for name in sources:
+        assert got[name] == con.execute(f"SELECT count(*) FROM {name}").fetchall()[0][0]
+    pipe = FeaturePipeline.at(spark, base)
+    assert got["user_features"] == pipe.user_features.count()
+    assert got["final_dataset"] == got["up_features"] == pipe.candidates.count()
