@@ -111,11 +111,15 @@ def publish_table(
     spark = df.sparkSession
     ensure_namespace(spark, namespace)
     qualified = table_name(name, namespace)
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    if bucket_by:
+        # Hash-partitioning by the bucket key first gives each write task
+        # exactly one bucket, so the table has one file per bucket.
+        df = df.repartition(n, *bucket_by)
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if bucket_by:
-        n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
         writer = writer.bucketBy(n, *bucket_by).sortBy(*bucket_by)
     # The table is written at its namespace's location explicitly: a catalog
     # that forgot the table (the in-memory catalog of an earlier session)
