@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.operators.cleaning import history_lines, normalize_products, order_history, orders_in
+from basketry.operators.cleaning import history_lines, known_lines, normalize_products, order_history, orders_in
 from basketry.session import sized_broadcast
 
 def favorite(df: DataFrame, value: str, name: str, key: str = "user_id") -> DataFrame:
@@ -118,8 +118,9 @@ def user_features(orders: DataFrame, prior: DataFrame, products: DataFrame) -> D
 
 def user_profile(orders: DataFrame, prior: DataFrame) -> DataFrame:
     """Profile over prior orders that have lines: count, gaps, basket, modes."""
-    lines = history_lines(orders_in(orders, "prior"), prior)
-    per_order = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("basket"))
+    # Count lines per order before joining: the join then pairs each prior
+    # order with one count row instead of with each of its lines.
+    per_order = known_lines(prior).groupBy("order_id").agg(F.count(F.lit(1)).alias("basket"))
     prior_orders = orders_in(orders, "prior").join(per_order, "order_id", "inner")
     stats = prior_orders.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("total_orders"),
