@@ -64,9 +64,15 @@ def favorite_aisle(orders: DataFrame, prior: DataFrame, products: DataFrame) ->
 
 
 def basket_sizes(orders: DataFrame, prior: DataFrame) -> DataFrame:
-    """Distinct known lines per order; 0 for orders without history lines."""
-    hist = order_history(orders.select("order_id", "user_id"), prior)
-    return hist.groupBy("user_id", "order_id").agg(F.count("product_id").alias("basket_size"))
+    """Distinct known lines per order; 0 for orders without history lines.
+
+    Lines are counted per order first, so the join with the orders pairs one
+    count row with each order, whatever the size of its basket.
+    """
+    per_order = known_lines(prior).groupBy("order_id").agg(F.count(F.lit(1)).alias("_n"))
+    return orders.select("order_id", "user_id").join(per_order, "order_id", "left").select(
+        "user_id", "order_id", F.coalesce(F.col("_n"), F.lit(0)).alias("basket_size")
+    )
 
 
 def user_basket_size(orders: DataFrame, prior: DataFrame) -> DataFrame:
