@@ -14,18 +14,27 @@ from pyspark.sql import functions as F
 from basketry.operators.cleaning import history_lines, known_lines, normalize_products, order_history, orders_in
 from basketry.session import sized_broadcast
 
+def favorite_from_counts(counts: DataFrame, value: str, name: str, key: str = "user_id", count: str = "n") -> DataFrame:
+    """Most frequent ``value`` per ``key`` from partial counts.
+
+    ``counts`` may hold several rows per (key, value); they are summed first.
+    Ties take the smallest value; NULL is a value of its own that wins only
+    with a strictly higher count.
+    """
+    totals = counts.groupBy(key, value).agg(F.sum(count).alias("_n"))
+    rank = F.struct(F.col("_n"), F.col(value).isNotNull().cast("int"), -F.col(value).cast("bigint"))
+    return totals.groupBy(key).agg(F.max_by(F.col(value), rank).alias(name))
+
+
 def favorite(df: DataFrame, value: str, name: str, key: str = "user_id") -> DataFrame:
     """Most frequent ``value`` per ``key``: ties take the smallest, NULL last.
 
     Two hash aggregates: a count per (key, value), which partial aggregation
     shrinks inside each task, then ``max_by`` per key over those counts.  A
     key's groups are bounded by the value domain (hours, weekdays, aisles,
-    departments), so a customer with a huge history stays cheap.  NULL is a
-    value of its own that wins only with a strictly higher count.
+    departments), so a customer with a huge history stays cheap.
     """
-    counts = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
-    rank = F.struct(F.col("_n"), F.col(value).isNotNull().cast("int"), -F.col(value).cast("bigint"))
-    return counts.groupBy(key).agg(F.max_by(F.col(value), rank).alias(name))
+    return favorite_from_counts(df.withColumn("_one", F.lit(1)), value, name, key, "_one")
 
 
 def catalog_ids(products: DataFrame) -> DataFrame:
@@ -86,34 +95,48 @@ def user_reorder_rate(orders: DataFrame, prior: DataFrame) -> DataFrame:
     return hist.groupBy("user_id").agg(F.avg("reordered").alias("overall_reorder_rate"))
 
 
+def empty_orders_per_user(orders: DataFrame, prior: DataFrame) -> DataFrame:
+    """Number of each user's orders without any history line."""
+    sizes = basket_sizes(orders, prior)
+    return sizes.where(F.col("basket_size") == 0).groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+
+
 def user_features(orders: DataFrame, prior: DataFrame, products: DataFrame) -> DataFrame:
     """The eight per-user features, one row per user of ``orders``.
 
-    Order statistics and the modal hour and weekday come from the orders;
-    line count, reorder rate and the modal department and aisle from the
-    order history joined to the broadcast catalogue.  Every part is an
-    aggregate keyed by user, so the parts are joined without a new shuffle.
+    Order statistics and the modal hour and weekday come from the orders.
+    Line count, reorder rate and the modal department and aisle come from
+    the history lines joined to the broadcast catalogue; every order without
+    lines adds one vote for NULL, taken from per-order line counts, so only
+    aggregated rows are combined.  Every part is keyed by user, so the parts
+    are joined without a new shuffle.
     """
-    hist = _history_with_catalog(orders, prior, products)
-    line_stats = hist.groupBy("user_id").agg(
-        F.count("product_id").alias("n_lines"), F.avg("reordered").alias("overall_reorder_rate")
+    lines = history_lines(orders, prior).join(catalog_ids(products), "product_id", "left")
+    line_stats = lines.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.avg("reordered").alias("overall_reorder_rate")
     )
+    empty = empty_orders_per_user(orders, prior)
+
+    def modal(value: str, name: str) -> DataFrame:
+        counts = lines.groupBy("user_id", value).agg(F.count(F.lit(1)).alias("n"))
+        null_votes = empty.select("user_id", F.lit(None).cast("int").alias(value), "n")
+        return favorite_from_counts(counts.unionByName(null_votes), value, name)
+
     parts = [
         user_order_stats(orders),
-        line_stats,
         favorite_hour(orders),
         favorite_day(orders),
-        favorite(hist, "department_id", "favorite_department"),
-        favorite(hist, "aisle_id", "favorite_aisles"),
+        modal("department_id", "favorite_department"),
+        modal("aisle_id", "favorite_aisles"),
     ]
-    joined = parts[0]
+    joined = parts[0].join(line_stats, "user_id", "left")
     for part in parts[1:]:
         joined = joined.join(part, "user_id", "inner")
     return joined.select(
         "user_id",
         "total_orders",
         "avg_days_between_orders",
-        (F.col("n_lines") / F.col("total_orders")).alias("avg_basket_size"),
+        (F.coalesce(F.col("n_lines"), F.lit(0)) / F.col("total_orders")).alias("avg_basket_size"),
         "overall_reorder_rate",
         "favorite_hour",
         "favorite_day",
