@@ -68,7 +68,12 @@ class FeaturePipeline:
 
     @cached_property
     def labels(self) -> DataFrame:
-        return joins.label_candidates(self.up_features.select("user_id", "product_id"), self.bought_next)
+        """Keys and label of every training candidate, without the features.
+
+        The pair aggregate has one row per candidate, so jobs that need only
+        keys and labels skip the feature joins.
+        """
+        return joins.label_candidates(self.pair_stats.select("user_id", "product_id"), self.bought_next)
 
     @cached_property
     def training_set(self) -> DataFrame:

@@ -73,8 +73,8 @@ SELECT DISTINCT user_id FROM shop_orders WHERE user_id NOT IN (
 
 def sample_rows_fixed(spark: SparkSession, base: str, n: int = 1000) -> DataFrame:
     """The 1000 candidates with the smallest key hash, with that hash."""
-    ts = FeaturePipeline.at(spark, base).training_set
-    return smp.sample_n(ts.select("user_id", "product_id", "label"), ("user_id", "product_id"), n, seed=42, purpose="pick")
+    ts = FeaturePipeline.at(spark, base).labels
+    return smp.sample_n(ts, ("user_id", "product_id"), n, seed=42, purpose="pick")
 
 
 SAMPLE_ROWS_FIXED_SQL = f"""
@@ -85,7 +85,7 @@ FROM ({LABELS_SQL}) ORDER BY sample_key, user_id, product_id LIMIT 1000
 
 def balance_classes(spark: SparkSession, base: str, negative_fraction: float = 0.065) -> DataFrame:
     """All positive candidates and a reproducible 6.5% of the negatives."""
-    ts = FeaturePipeline.at(spark, base).training_set.where(F.col("product_id").isNotNull())
+    ts = FeaturePipeline.at(spark, base).labels.where(F.col("product_id").isNotNull())
     return smp.balance_classes(ts.select("user_id", "product_id", "label"), negative_fraction)
 
 
@@ -97,8 +97,8 @@ WHERE label = 1 OR {_hash_sql("balance", "user_id", "product_id")} < 0.065
 
 def random_split(spark: SparkSession, base: str) -> DataFrame:
     """Candidates split 80/20 into train and test by key hash."""
-    ts = FeaturePipeline.at(spark, base).training_set
-    return smp.random_split(ts.select("user_id", "product_id", "label"))
+    ts = FeaturePipeline.at(spark, base).labels
+    return smp.random_split(ts)
 
 
 RANDOM_SPLIT_SQL = f"""
@@ -110,8 +110,8 @@ FROM ({LABELS_SQL})
 
 def stratified_split(spark: SparkSession, base: str) -> DataFrame:
     """Candidates split 80/20 keeping each label's share exactly."""
-    ts = FeaturePipeline.at(spark, base).training_set
-    return smp.stratified_split(ts.select("user_id", "product_id", "label"))
+    ts = FeaturePipeline.at(spark, base).labels
+    return smp.stratified_split(ts)
 
 
 STRATIFIED_SPLIT_SQL = f"""
@@ -124,7 +124,7 @@ SELECT user_id, product_id, label, CASE WHEN rk <= floor(n * 0.2 + 0.5) THEN 'te
 
 def label_balance(spark: SparkSession, base: str) -> DataFrame:
     """Label counts of the candidates before and after class balancing."""
-    ts = FeaturePipeline.at(spark, base).training_set.select("user_id", "product_id", "label")
+    ts = FeaturePipeline.at(spark, base).labels
     balanced = smp.balance_classes(ts.where(F.col("product_id").isNotNull()))
     parts = [
         frame.groupBy("label").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(stage).alias("stage"), "label", "rows")
@@ -247,7 +247,7 @@ SELECT (SELECT count(*) FROM m) AS total_rows,
 def split_audit(spark: SparkSession, base: str) -> DataFrame:
     """Sizes, overlap and coverage of the random split of the candidates."""
     pipe = FeaturePipeline.at(spark, base)
-    split = smp.random_split(pipe.training_set.select("user_id", "product_id", "label"))
+    split = smp.random_split(pipe.labels)
     return qa.split_audit(split, pipe.candidates)
 
 
@@ -261,7 +261,7 @@ FROM s
 
 def constant_baseline(spark: SparkSession, base: str) -> DataFrame:
     """Accuracy of always predicting a reorder on the held-out candidates."""
-    ts = FeaturePipeline.at(spark, base).training_set.select("user_id", "product_id", "label")
+    ts = FeaturePipeline.at(spark, base).labels
     return mdl.constant_baseline(smp.random_split(ts).where(F.col("split") == "test"))
 
 
