@@ -7,8 +7,8 @@ CHUNKS parts of the signature at least one differs in at most ``MAX_DISTANCE //
 CHUNKS`` = 1 position, so documents are brought together by each part with any one
 position left out.  Links are confirmed on the full shingle sets.
 
-Documents with equal shingle sets are one node.  Where many nodes share a key,
-each is compared with the smallest first; only nodes that are still in different
+Documents with equal shingle sets are one node.  Components are joined by trying
+one link for each first; only nodes that share a key and are still in different
 components are then compared with each other, in blocks.
 """
 
@@ -32,6 +32,7 @@ SIMILARITY = 75  # per cent
 POSITIONS = 128
 CHUNKS = 26
 MAX_DISTANCE = 2 * CHUNKS - 1
+STAR_ROUNDS = 2
 BLOCK = 1000  # nodes of one key that are compared with others at a time
 
 _RANDOM = np.random.default_rng(5)
@@ -79,10 +80,7 @@ def _profile(text: Column) -> Column:
 
 
 def shared_keys(nodes: DataFrame, buckets: int) -> DataFrame:
-    """Nodes (``node``, ``signature``) that have a key in common: key, first, node.
-
-    ``first`` is the smallest node with the key.
-    """
+    """Nodes (``node``, ``signature``) that have a key in common: key, node."""
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,11 +113,10 @@ def shared_keys(nodes: DataFrame, buckets: int) -> DataFrame:
         first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
         count = np.diff(np.append(first, len(key)))
         many = np.repeat(count > 1, count)
-        smallest = np.repeat(node[first], count)
-        return pa.table({"key": key[many].view(np.int64), "first": smallest[many], "node": node[many]})
+        return pa.table({"key": key[many].view(np.int64), "node": node[many]})
 
     sent = nodes.mapInArrow(keyed, "bucket int, keys binary, nodes binary")
-    return sent.groupBy("bucket").applyInArrow(met, "key long, first long, node long")
+    return sent.groupBy("bucket").applyInArrow(met, "key long, node long")
 
 
 @F.arrow_udf(BooleanType())
@@ -141,6 +138,15 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(_similar("set_a", "set_b")).select("a", "b")
 
 
+def _star_pairs(placed: DataFrame) -> DataFrame:
+    """One pair for each component (``root``) that shares a key with a smaller one:
+    a node of it and a node of the smallest such component."""
+    hubs = placed.groupBy("key").agg(F.min(F.struct("root", "node")).alias("hub"))
+    tried = placed.join(hubs, "key").where(F.col("root") > F.col("hub.root"))
+    pair = tried.groupBy("root").agg(F.min(F.struct("hub", "node")).alias("pair"))
+    return pair.select(F.col("pair.hub.node").alias("a"), F.col("pair.node").alias("b"))
+
+
 def _close_pairs(unsettled: DataFrame) -> DataFrame:
     """Pairs of different components within MAX_DISTANCE that share a key.
 
@@ -195,11 +201,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     wanted = texts.join(met.select(F.col("doc").alias("doc_id")).distinct(), "doc_id")
     sets = materialize(wanted.select(full_set("text").alias("s")).select("s.*").where("node is not null").dropDuplicates(["node"]))
 
-    pairs = members.where("first <> node").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    links = materialize(_confirmed(pairs, sets))
-    roots = materialize(connected_components(links))
+    # Most groups are joined by trying one link for each component, twice over.
+    placed, links = members.withColumn("root", F.col("node")), None
+    for _ in range(STAR_ROUNDS):
+        found = _confirmed(_star_pairs(placed), sets)
+        links = materialize(found if links is None else links.union(found))
+        roots = connected_components(links)
+        placed = materialize(members.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root")))
 
-    placed = members.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
     open_keys = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("key")
     unsettled = placed.join(open_keys, "key").join(nodes.select("node", "signature"), "node")
     more = _confirmed(_close_pairs(unsettled), sets)
