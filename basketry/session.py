@@ -55,7 +55,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
-        return current.rstrip("/")
+        # The context appends a folder of its own, new in every session.
+        return posixpath.dirname(current.rstrip("/"))
     root = posixpath.join(_warehouse(spark).rstrip("/"), "_checkpoints")
     spark.sparkContext.setCheckpointDir(root)
     return root

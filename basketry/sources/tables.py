@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -104,9 +105,9 @@ def publish_table(
     With ``bucket_by`` the table is bucketed (and sorted) by those columns
     into ``buckets`` buckets (default: the session's shuffle partitions), so
     later joins of tables bucketed alike on those keys need no shuffle.
-    The built-in session catalog gets an overwriting ``saveAsTable``; on a V2
-    catalog with atomic replacement (such as Iceberg) ``writeTo`` would be
-    used instead.
+    Every version is written to a folder of its own and the table is switched to
+    it at the end, so results that still read the old version stay valid.  Old
+    versions are left for the storage's retention rules to remove.
     """
     spark = df.sparkSession
     ensure_namespace(spark, namespace)
@@ -121,17 +122,23 @@ def publish_table(
         writer = writer.partitionBy(*partition_by)
     if bucket_by:
         writer = writer.bucketBy(n, *bucket_by).sortBy(*bucket_by)
-    # The table is written at its namespace's location explicitly: a catalog
-    # that forgot the table (the in-memory catalog of an earlier session)
-    # would otherwise refuse to create it over the existing folder.
-    writer.option("path", table_location(spark, qualified)).saveAsTable(qualified)
+    version = uuid.uuid4().hex
+    namespace_root, short = _namespace_location(spark, qualified), qualified.rpartition(".")[2]
+    staged = f"{qualified}_{version}"
+    writer.option("path", f"{namespace_root}/{short}/{version}").saveAsTable(staged)
+    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    spark.sql(f"ALTER TABLE {staged} RENAME TO {qualified}")
     return qualified
 
 
+def _namespace_location(spark: SparkSession, qualified: str) -> str:
+    return spark.catalog.getDatabase(qualified.rpartition(".")[0]).locationUri.rstrip("/")
+
+
 def table_location(spark: SparkSession, name: str, namespace: str = DEFAULT_NAMESPACE) -> str:
-    """Folder of a table published by :func:`publish_table`."""
-    ns, _, short = table_name(name, namespace).rpartition(".")
-    return spark.catalog.getDatabase(ns).locationUri.rstrip("/") + "/" + short
+    """Folder of the current version of a table."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table_name(name, namespace)}").collect()
+    return next(r["data_type"] for r in rows if r["col_name"] == "Location")
 
 
 def read_table(spark: SparkSession, name: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:

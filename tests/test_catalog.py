@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from basketry.plans import batch
-from basketry.sources.tables import read_table
+from basketry.sources.tables import publish_table, read_table
 from tests.oracle import data_dir, duck
 
 
@@ -69,3 +69,11 @@ def test_catalog_inventory_lists_sources_and_features(spark):
     pipe = FeaturePipeline.at(spark, base)
     assert got["user_features"] == pipe.user_features.count()
     assert got["final_dataset"] == got["up_features"] == pipe.candidates.count()
+
+
+def test_replacing_a_table_keeps_open_results(spark):
+    publish_table(spark.range(3), "replaced")
+    before = read_table(spark, "replaced")
+    publish_table(spark.range(5), "replaced")
+    assert before.count() == 3
+    assert read_table(spark, "replaced").count() == 5

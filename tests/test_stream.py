@@ -188,3 +188,28 @@ def test_decode_restart_resumes_without_repeats(spark):
     st.run_decode_stream(spark, f"{run}/topic", f"{run}/pairs", f"{run}/ck")
     want = sc.event_pairs(decode_messages(messages)).count()
     assert spark.read.parquet(f"{run}/pairs").count() == want
+
+
+def test_batch_of_bad_messages_goes_on(spark):
+    run = tempfile.mkdtemp(prefix="bad-")
+    store = sc.PredictionStore(f"{run}/store")
+    # Made-up messages of which none is an order.
+    raw = spark.createDataFrame([(0, i, T0, body) for i, body in enumerate(["ping", "null"])], ORDER_STREAM)
+    sc.score_batch(raw, 0, st.computed_snapshot(spark, data_dir("sf0.001")), sc.fixed_score, store)
+    assert store.read(spark, "quarantine").count() == 2
+    assert store.read(spark, "stats").first().predictions == 0
+    assert sc.live_lists(store, spark).count() == 0
+
+
+def test_pruning_keeps_batches_written_meanwhile(spark):
+    store = sc.PredictionStore(tempfile.mkdtemp(prefix="prune-") + "/store")
+
+    def lists(user, at):
+        return spark.createDataFrame([(user, [(1, 0.5)], at, at + timedelta(hours=1), 0, user)], sc.STORE_SCHEMAS["lists"])
+
+    store.write("lists", lists(1, T0), 0)
+    store.write("lists", lists(2, T0 + timedelta(hours=5)), 1)
+    sc.prune_expired(store, spark, T0 + timedelta(hours=5))
+    sc.prune_expired(store, spark, T0 + timedelta(hours=9))
+    assert {r.user_id for r in store.read(spark, "lists").collect()} == {1, 2}
+    assert sc.snapshot(sc.live_lists(store, spark), T0 + timedelta(hours=9)).count() == 0
