@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from basketry.functions.columns import day_name
 from basketry.operators.cleaning import known_lines
 from basketry.operators.joins import with_catalog
-from basketry.session import sized_broadcast
 
 
 def table_shapes(tables: dict[str, DataFrame]) -> DataFrame:
@@ -223,7 +222,7 @@ def reorder_rate_by_order_gap(orders: DataFrame, prior: DataFrame) -> DataFrame:
 def aisle_reorder_rates(prior: DataFrame, products: DataFrame, aisles: DataFrame) -> DataFrame:
     """Reorder share per aisle name, highest first (ties by name)."""
     lines = with_catalog(known_lines(prior), products, how="inner")
-    names = sized_broadcast(aisles.select(F.col("aisle_id").cast("int").alias("aisle_id"), "aisle"))
+    names = aisles.select(F.col("aisle_id").cast("int").alias("aisle_id"), "aisle")
     return (
         lines.join(names, "aisle_id", "inner")
         .groupBy("aisle")

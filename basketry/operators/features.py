@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.operators.cleaning import history_lines, known_lines, normalize_products, order_history, orders_in
-from basketry.session import sized_broadcast
 
 def favorite(df: DataFrame, value: str, name: str, key: str = "user_id") -> DataFrame:
     """Most frequent ``value`` per ``key``: ties take the smallest, NULL last.
@@ -30,7 +29,7 @@ def favorite(df: DataFrame, value: str, name: str, key: str = "user_id") -> Data
 
 def catalog_ids(products: DataFrame) -> DataFrame:
     """product_id -> integer aisle and department ids, broadcast-ready."""
-    return sized_broadcast(normalize_products(products).select("product_id", "aisle_id", "department_id"))
+    return normalize_products(products).select("product_id", "aisle_id", "department_id")
 
 
 def user_order_stats(orders: DataFrame) -> DataFrame:

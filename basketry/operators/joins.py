@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from basketry.operators.cleaning import history_lines, known_lines, normalize_products, orders_in
 from basketry.schemas import FEATURES, PAIR_FEATURES, PRODUCT_FEATURES, USER_FEATURES
-from basketry.session import sized_broadcast
 
 
 def prior_lines(orders: DataFrame, prior: DataFrame) -> DataFrame:
@@ -31,12 +30,10 @@ def with_catalog(lines: DataFrame, products: DataFrame, departments: DataFrame |
     Both dimension tables are broadcast after a size check, so the fact side
     is never shuffled for this join.
     """
-    catalog = sized_broadcast(normalize_products(products).select("product_id", "aisle_id", "department_id"))
+    catalog = normalize_products(products).select("product_id", "aisle_id", "department_id")
     out = lines.join(catalog, "product_id", how)
     if departments is not None:
-        names = sized_broadcast(
-            departments.select(F.col("department_id").cast("int").alias("department_id"), "department")
-        )
+        names = departments.select(F.col("department_id").cast("int").alias("department_id"), "department")
         out = out.join(names, "department_id", how)
     return out
 

@@ -1,20 +1,14 @@
-"""Session helpers: shared work folders, lineage cuts and sized broadcasts."""
+"""Session helpers: shared work folders and lineage cuts."""
 
 from __future__ import annotations
 
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Catalog namespace that holds the ingested and derived tables.
 DEFAULT_NAMESPACE = "basket"
 
-# Largest dimension table (rows) that is shipped to every task by broadcast.
-# The product catalogue of the shop is about 50,000 rows; the bound leaves
-# room for growth while keeping the broadcast far below executor memory.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def build_session(master: str | None = "local[*]", app_name: str = "basketry", **conf: str) -> SparkSession:
     """A session with the settings the jobs are tuned for.
@@ -77,17 +71,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a dimension table for broadcast only after checking its size.
-
-    Above the bound the frame is returned unchanged and the planner keeps a
-    shuffle join (adaptive execution may still pick a broadcast from run-time
-    sizes).
-    """
-    rows = df.count()
-    return F.broadcast(df) if rows <= max_rows else df
-
-
 def ensure_namespace(spark: SparkSession, namespace: str = DEFAULT_NAMESPACE) -> str:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
     return namespace
