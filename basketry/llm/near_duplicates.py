@@ -2,7 +2,7 @@
 
 A signature has POSITIONS values of 16 bits; two documents of similarity 0.75
 differ in a quarter of them on average, and in more than MAX_DISTANCE with a
-chance of about 1 in 20,000.  The join finds every pair within that distance: of
+chance of about 1 in 13,000.  The join finds every pair within that distance: of
 CHUNKS parts of the signature at least one differs in at most ``MAX_DISTANCE //
 CHUNKS`` = 1 position, so documents are brought together by each part with any one
 position left out.  Links are confirmed on the full shingle sets.
