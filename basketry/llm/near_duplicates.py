@@ -8,13 +8,13 @@ CHUNKS`` = 1 position, so documents are brought together by each part with any o
 position left out.  Links are confirmed on the full shingle sets.
 
 Documents with equal shingle sets are one node.  Components are joined by trying
-one link for each first; only nodes that share a key and are still in different
-components are then compared with each other, in blocks.
+one link for each first; nodes that share a key and are still in different
+components are then compared in blocks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +32,10 @@ SIMILARITY = 75  # per cent
 POSITIONS = 128
 CHUNKS = 26
 MAX_DISTANCE = 2 * CHUNKS - 1
-STAR_ROUNDS = 2
-BLOCK = 1000  # nodes of one key that are compared with others at a time
+
+# Nodes, and shingles of them, that are compared with as many others at a time.
+BLOCK = 1000
+BLOCK_SHINGLES = 2_000_000
 
 _RANDOM = np.random.default_rng(5)
 _FACTORS = (_RANDOM.integers(0, 1 << 31, (POSITIONS, 1)) * 2 + 1).astype(np.uint32)
@@ -79,44 +81,103 @@ def _profile(text: Column) -> Column:
     return profile(text)
 
 
-def shared_keys(nodes: DataFrame, buckets: int) -> DataFrame:
-    """Nodes (``node``, ``signature``) that have a key in common: key, node."""
+def _runs(*columns: np.ndarray) -> np.ndarray:
+    """Where a new combination of values begins."""
+    new = np.zeros(len(columns[0]), bool)
+    new[:1] = True
+    for column in columns:
+        new[1:] |= column[1:] != column[:-1]
+    return new
+
+
+def _numbers(column: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(x for x in column.to_pylist() if x), np.int64)
+
+
+def _signatures(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), "<u2").reshape(-1, POSITIONS)
+
+
+def _keys(signed: np.ndarray) -> np.ndarray:
+    """The keys of each signature: one row for each of _KEYS."""
+    signed = signed.astype(np.uint64)
+    keys = np.empty((len(_KEYS), len(signed)), np.uint64)
+    for k, positions in enumerate(_KEYS):
+        mixed = np.full(len(signed), k, np.uint64)
+        for p in positions:
+            mixed = (mixed ^ signed[:, p]) * _MIX[p]
+            mixed ^= mixed >> np.uint64(29)
+        keys[k] = mixed
+    return keys.view(np.int64)
+
+
+def _dealt(batches: Iterator[pa.RecordBatch], names: list[str], buckets: int, reduce: Callable | None = None) -> Iterator[pa.RecordBatch]:
+    """Every key of the nodes with the columns ``names``, packed, in rows for each bucket.
+
+    ``reduce`` gets the keys and columns of some thousand nodes; it returns the
+    positions that must travel and what it has settled by itself.
+    """
+    columns = ["bucket", "key", *names, "settled"]
+    for batch in batches:
+        for a in range(0, batch.num_rows, 8000):
+            part = batch.slice(a, 8000)
+            key = _keys(_signatures(part.column("signature"))).ravel()
+            values = [key, *(np.tile(part.column(c).to_numpy(zero_copy_only=False), len(_KEYS)) for c in names)]
+            settled = b""
+            if reduce:
+                sent, settled = reduce(*values)
+                values = [v[sent] for v in values]
+            bucket = (values[0].view(np.uint64) >> np.uint64(20)) % np.uint64(buckets)
+            order = np.argsort(bucket, kind="stable")
+            edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
+            rows = [(b, *(v[order[edges[b] : edges[b + 1]]].tobytes() for v in values), None) for b in range(buckets) if edges[b] < edges[b + 1]]
+            if settled:
+                rows.append((int(bucket[0]), *[None] * len(values), settled))
+            kinds = [pa.int32(), *[pa.binary()] * (len(values) + 1)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], columns)
+
+
+def _stars(key: np.ndarray, node: np.ndarray, root: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first node of each key, and what the others of the key try: for each
+    component (root, root of the hub, hub, node).  Hubs list themselves."""
+    order = np.lexsort((node, root, key))
+    first = np.flatnonzero(_runs(key[order]))
+    count = np.diff(np.append(first, len(order)))
+    hub = np.repeat(order[first], count)
+    tried = np.repeat(count > 1, count) & ((root[order] > root[hub]) | (order == hub))
+    hub, other = hub[tried], order[tried]
+    found = np.stack([root[other], root[hub], node[hub], node[other]], axis=1)
+    return order[first], _least(found)
+
+
+def _least(found: np.ndarray) -> np.ndarray:
+    found = found[np.lexsort(found.T[::-1])]
+    return found[_runs(found[:, 0])]
+
+
+def star_pairs(placed: DataFrame, buckets: int) -> DataFrame:
+    """For each component (``root``) that shares a key with any other node: a node of
+    it and a node of the smallest component met (``hub``, ``hub_root``).
+
+    A component that meets no smaller one is its own hub.  Tasks settle the nodes
+    that they hold together and send one for each key, so a key in a third of all
+    documents doesn't gather them.
+    """
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a in range(0, batch.num_rows, 8000):
-                part = batch.slice(a, 8000)
-                node = part.column("node").to_numpy(zero_copy_only=False)
-                signed = np.frombuffer(b"".join(part.column("signature").to_pylist()), "<u2").reshape(-1, POSITIONS).astype(np.uint64)
-                keys = np.empty((len(_KEYS), len(node)), np.uint64)
-                for k, positions in enumerate(_KEYS):
-                    mixed = np.full(len(node), k, np.uint64)
-                    for p in positions:
-                        mixed = (mixed ^ signed[:, p]) * _MIX[p]
-                        mixed ^= mixed >> np.uint64(29)
-                    keys[k] = mixed
-                keys, owner = keys.ravel(), np.tile(node, len(_KEYS))
-                bucket = (keys >> np.uint64(20)) % np.uint64(buckets)
-                order = np.argsort(bucket, kind="stable")
-                edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-                rows = [(b, order[edges[b] : edges[b + 1]]) for b in range(buckets) if edges[b] < edges[b + 1]]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([b for b, _ in rows], pa.int32()), pa.array([keys[o].tobytes() for _, o in rows]), pa.array([owner[o].tobytes() for _, o in rows])],
-                    ["bucket", "keys", "nodes"],
-                )
+        def reduce(*values: np.ndarray) -> tuple[np.ndarray, bytes]:
+            sent, found = _stars(*values)
+            return sent, found.tobytes()
+
+        return _dealt(batches, ["node", "root"], buckets, reduce)
 
     def met(table: pa.Table) -> pa.Table:
-        key = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)
-        node = np.frombuffer(b"".join(table["nodes"].to_pylist()), np.int64)
-        order = np.lexsort((node, key))
-        key, node = key[order], node[order]
-        first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
-        count = np.diff(np.append(first, len(key)))
-        many = np.repeat(count > 1, count)
-        return pa.table({"key": key[many].view(np.int64), "node": node[many]})
+        found = [_numbers(table["settled"]).reshape(-1, 4), _stars(*(_numbers(table[c]) for c in ("key", "node", "root")))[1]]
+        return pa.table(list(_least(np.concatenate(found)).T.copy()), ["root", "hub_root", "hub", "node"])
 
-    sent = nodes.mapInArrow(keyed, "bucket int, keys binary, nodes binary")
-    return sent.groupBy("bucket").applyInArrow(met, "key long, node long")
+    sent = placed.select("signature", "node", "root").mapInArrow(keyed, "bucket int, key binary, node binary, root binary, settled binary")
+    found = sent.groupBy("bucket").applyInArrow(met, "root long, hub_root long, hub long, node long")
+    return found.groupBy("root").agg(F.min(F.struct("hub_root", "hub", "node")).alias("p")).select("root", "p.*")
 
 
 @F.arrow_udf(BooleanType())
@@ -138,40 +199,98 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(_similar("set_a", "set_b")).select("a", "b")
 
 
-def _star_pairs(placed: DataFrame) -> DataFrame:
-    """One pair for each component (``root``) that shares a key with a smaller one:
-    a node of it and a node of the smallest such component."""
-    hubs = placed.groupBy("key").agg(F.min(F.struct("root", "node")).alias("hub"))
-    tried = placed.join(hubs, "key").where(F.col("root") > F.col("hub.root"))
-    pair = tried.groupBy("root").agg(F.min(F.struct("hub", "node")).alias("pair"))
-    return pair.select(F.col("pair.hub.node").alias("a"), F.col("pair.node").alias("b"))
+def _visits(placed: DataFrame, buckets: int) -> DataFrame:
+    """Which blocks a node must be compared with: ``block``, ``node``.
 
+    Of two components that share a key, the nodes of the smaller one visit the
+    blocks in which the larger one has that key.
+    """
+    names = ["node", "root", "size", "block"]
 
-def _close_pairs(unsettled: DataFrame) -> DataFrame:
-    """Pairs of different components within MAX_DISTANCE that share a key.
-
-    ``unsettled`` has key, node, root and signature.  A key with many nodes is
-    dealt out as pairs of blocks, so no task holds more than two blocks of it.
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _dealt(batches, names, buckets)
+
+    def visits(table: pa.Table) -> pa.Table:
+        key, node, root, size, block = (_numbers(table[c]) for c in ("key", *names))
+        order = np.lexsort((root, size, block, key))
+        key, node, root, size, block = (v[order] for v in (key, node, root, size, block))
+        # The largest component of each block of a key, and of each key.
+        last = np.append(np.flatnonzero(_runs(key, block))[1:], len(key)) - 1
+        first = np.flatnonzero(_runs(key[last]))
+        blocks = np.diff(np.append(first, len(last)))
+        top = last[np.lexsort((root[last], size[last], key[last]))][first + blocks - 1]
+        of_key = _runs(key).cumsum() - 1
+        guests = np.flatnonzero(root != root[top][of_key])
+        found = [np.empty((0, 2), np.int64)]
+        for a in range(0, len(guests), 100_000):
+            guest = guests[a : a + 100_000]
+            count = blocks[of_key[guest]]
+            host = last[np.repeat(first[of_key[guest]] - count.cumsum() + count, count) + np.arange(count.sum())]
+            guest = np.repeat(guest, count)
+            larger = (size[host] > size[guest]) | ((size[host] == size[guest]) & (root[host] > root[guest]))
+            pairs = np.stack([block[host[larger]], node[guest[larger]]], axis=1)
+            pairs = pairs[np.lexsort(pairs.T)]
+            found.append(pairs[_runs(*pairs.T)])
+        return pa.table(list(np.concatenate(found).T.copy()), ["block", "node"])
+
+    sent = placed.select("signature", *names).mapInArrow(keyed, "bucket int, key binary, node binary, root binary, size binary, block binary, settled binary")
+    return sent.groupBy("bucket").applyInArrow(visits, "block long, node long").distinct()
+
+
+def _links_of_block(table: pa.Table) -> pa.Table:
+    """Links between the guests and the residents of a block, enough to join all
+    components that are linked: signatures first, then the full sets."""
+    guest = table["guest"].to_numpy()
+    node, root = table["node"].to_numpy(), table["root"].to_numpy().copy()
+    signed = _signatures(table["signature"])
+    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]]
+    here = np.flatnonzero(~guest)
+    length = np.array([len(sets[i]) for i in here])
+    known, at = np.unique(np.concatenate([sets[i] for i in here]), return_inverse=True)
+    begin, present, residents = length.cumsum() - length, np.zeros(len(known), np.int64), signed[here]
+    links = []
+    for i in np.flatnonzero(guest):
+        close = (root[here] != root[i]) & (np.count_nonzero(residents != signed[i], axis=1) <= MAX_DISTANCE)
+        if not close.any():
+            continue
+        place = np.minimum(np.searchsorted(known, sets[i]), len(known) - 1)
+        place = place[known[place] == sets[i]]
+        present[place] = 1
+        both = np.add.reduceat(present[at], begin)
+        present[place] = 0
+        for j in here[close & (100 * both >= SIMILARITY * (length + len(sets[i]) - both))]:
+            if root[j] != root[i]:
+                links.append((node[i], node[j]))
+                root[root == root[j]] = root[i]
+    a, b = zip(*links, strict=True) if links else ([], [])
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _parts(group: str) -> Column:
+    """How many parts of bounded size a group is cut into."""
+    return F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias(group)
+
+
+def _other_links(placed: DataFrame, sets: DataFrame, buckets: int) -> DataFrame:
+    """Links between components that share a key.
+
+    ``placed`` has node, root, hub, signature and n_shingles.  Nodes live in blocks
+    with others of their component or, when alone, of their hub.  A block's sets
+    are sent once for each thousand guests, not once for each pair.
     """
+    sizes = placed.groupBy("root").agg(F.count("*").alias("size"))
+    placed = placed.join(sizes, "root").withColumn("near", F.when(F.col("size") > 1, F.col("root")).otherwise(F.col("hub")))
+    placed = placed.join(placed.groupBy("near").agg(_parts("blocks")), "near")
+    placed = materialize(placed.withColumn("block", F.xxhash64("near", F.pmod(F.xxhash64("node"), "blocks"))).drop("near", "blocks", "hub"))
 
-    def near(table: pa.Table) -> pa.Table:
-        low, high = table["low"][0].as_py(), table["high"][0].as_py()
-        block, node, root = (table[c].to_numpy() for c in ("block", "node", "root"))
-        signed = np.frombuffer(b"".join(table["signature"].to_pylist()), "<u2").reshape(-1, POSITIONS)
-        one, two = np.flatnonzero(block == low), np.flatnonzero(block == high)
-        pairs = [np.empty((0, 2), np.int64)]
-        for i in one:
-            other = two[(root[two] != root[i]) & ((low != high) | (node[two] > node[i]))]
-            other = other[(signed[other] != signed[i]).sum(axis=1) <= MAX_DISTANCE]
-            pairs.append(np.stack([np.full(len(other), node[i]), node[other]], axis=1))
-        found = np.concatenate(pairs)
-        return pa.table({"a": found[:, 0], "b": found[:, 1]})
-
-    blocks = unsettled.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    dealt = unsettled.join(blocks, "key").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    dealt = dealt.select("key", "node", "root", "signature", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    return dealt.groupBy("key", "low", "high").applyInArrow(near, "a long, b long").distinct()
+    visits = materialize(_visits(placed, buckets))
+    node = placed.select("node", "root", "signature", "n_shingles")
+    parts = visits.join(node.select("node", "n_shingles"), "node").groupBy("block").agg(_parts("parts"))
+    guests = visits.join(parts, "block").select("block", F.pmod(F.xxhash64("node"), "parts").cast("int").alias("part"), "node", F.lit(True).alias("guest"))
+    residents = placed.select("block", "node").join(parts, "block")
+    residents = residents.select("block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "node", F.lit(False).alias("guest"))
+    full = guests.union(residents).join(node.drop("n_shingles").join(sets, "node"), "node")
+    return full.groupBy("block", "part").applyInArrow(_links_of_block, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -189,9 +308,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     profiles = materialize(texts.withColumn("p", _profile(F.col("text"))).select("doc_id", "p.*"))
 
     linked = profiles.where("doc_id is not null and node is not null")
-    nodes = materialize(linked.groupBy("node").agg(F.min("doc_id").alias("doc"), F.min("signature").alias("signature")))
-    members = materialize(shared_keys(nodes.select("node", "signature"), buckets))
-    met = members.select("node").distinct().join(nodes, "node")
+    nodes = linked.groupBy("node").agg(F.min("doc_id").alias("doc"), F.min("signature").alias("signature"), F.min("n_shingles").alias("n_shingles"))
+    nodes = materialize(nodes)
+    tried = materialize(star_pairs(nodes.withColumn("root", F.col("node")), buckets))
+    met = materialize(nodes.join(tried.select(F.col("root").alias("node"), "hub"), "node"))
 
     @F.arrow_udf("struct<node: long, shingles: binary>")
     def full_set(texts: pa.Array) -> pa.Array:
@@ -202,17 +322,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = materialize(wanted.select(full_set("text").alias("s")).select("s.*").where("node is not null").dropDuplicates(["node"]))
 
     # Most groups are joined by trying one link for each component, twice over.
-    placed, links = members.withColumn("root", F.col("node")), None
-    for _ in range(STAR_ROUNDS):
-        found = _confirmed(_star_pairs(placed), sets)
+    links = None
+    for last in (False, True):
+        found = _confirmed(tried.where("hub_root < root").select(F.col("hub").alias("a"), F.col("node").alias("b")), sets)
         links = materialize(found if links is None else links.union(found))
         roots = connected_components(links)
-        placed = materialize(members.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root")))
+        placed = materialize(met.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+        if not last:
+            tried = star_pairs(placed, buckets)
 
-    open_keys = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("key")
-    unsettled = placed.join(open_keys, "key").join(nodes.select("node", "signature"), "node")
-    more = _confirmed(_close_pairs(unsettled), sets)
-    roots = materialize(connected_components(links.union(more)))
+    roots = materialize(connected_components(links.union(_other_links(placed, sets, buckets))))
 
     placed = nodes.join(roots, "node", "left").select("node", "doc", F.coalesce("root", "node").alias("root"))
     smallest = placed.groupBy("root").agg(F.min("doc").alias("component"))

@@ -63,17 +63,36 @@ def test_repeated_text(docs, rows, shard, monkeypatch):
     assert Counter((r.doc_id, bytes(r.kept)) for r in got) == expected
 
 
-def test_near_duplicates(docs, rows):
+def _grouped(rows):
+    """doc_id, smallest doc_id reachable and kept of each row, by comparing all pairs."""
     sets = [set(near_duplicates.shingles(t).tolist()) if i is not None else set() for i, t, *_ in rows]
+    linked = [[b for b, y in enumerate(sets) if x and y and 100 * len(x & y) >= 75 * len(x | y)] for x in sets]
     label = [i for i, *_ in rows]
     for _ in rows:
-        for a, x in enumerate(sets):
-            for b, y in enumerate(sets):
-                if x and y and 100 * len(x & y) >= 75 * len(x | y):
-                    label[a] = label[b] = min(label[a], label[b])
-    expected = Counter((i, label[k], i is None or i == label[k]) for k, (i, *_) in enumerate(rows))
+        for a, others in enumerate(linked):
+            for b in others:
+                label[a] = label[b] = min(label[a], label[b])
+    return Counter((i, label[k], i is None or i == label[k]) for k, (i, *_) in enumerate(rows))
+
+
+def test_near_duplicates(docs, rows):
     got = near_duplicates.near_duplicates(docs).select("doc_id", "component_id", "kept").collect()
-    assert Counter(map(tuple, got)) == expected
+    assert Counter(map(tuple, got)) == _grouped(rows)
+
+
+@pytest.mark.parametrize("block", [7, 1000])
+def test_near_duplicates_of_a_group_around_the_threshold(spark, block, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    rng = random.Random(3)
+    text = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(160):
+        changed = set(rng.sample(range(150), rng.choice([2, 3, 3, 4])))
+        rows.append((i, " ".join(f"new{i}" if k in changed else w for k, w in enumerate(text))))
+    expected = _grouped(rows)
+    assert 10 < len({component for _, component, _ in expected}) < 150
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert Counter(map(tuple, got.select("doc_id", "component_id", "kept").collect())) == expected
 
 
 def test_mix_meets_targets_and_reruns_agree(docs):
