@@ -34,7 +34,7 @@ CHUNKS = 26
 MAX_DISTANCE = 2 * CHUNKS - 1
 
 # Nodes, and shingles of them, that are compared with as many others at a time.
-BLOCK = 1000
+BLOCK = 4000
 BLOCK_SHINGLES = 2_000_000
 
 _RANDOM = np.random.default_rng(5)
@@ -202,38 +202,37 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _visits(placed: DataFrame, buckets: int) -> DataFrame:
     """Which blocks a node must be compared with: ``block``, ``node``.
 
-    Of two components that share a key, the nodes of the smaller one visit the
-    blocks in which the larger one has that key.
+    Of two nodes that share a key and are in different components, the one of the
+    smaller block number visits the block of the other.
     """
-    names = ["node", "root", "size", "block"]
+    names = ["node", "root", "block"]
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _dealt(batches, names, buckets)
 
     def visits(table: pa.Table) -> pa.Table:
-        key, node, root, size, block = (_numbers(table[c]) for c in ("key", *names))
-        order = np.lexsort((root, size, block, key))
-        key, node, root, size, block = (v[order] for v in (key, node, root, size, block))
-        # The largest component of each block of a key, and of each key.
-        last = np.append(np.flatnonzero(_runs(key, block))[1:], len(key)) - 1
-        first = np.flatnonzero(_runs(key[last]))
-        blocks = np.diff(np.append(first, len(last)))
-        top = last[np.lexsort((root[last], size[last], key[last]))][first + blocks - 1]
-        of_key = _runs(key).cumsum() - 1
-        guests = np.flatnonzero(root != root[top][of_key])
+        key, node, root, block = (_numbers(table[c]) for c in ("key", *names))
+        order = np.lexsort((root, block, key))
+        key, node, root, block = (v[order] for v in (key, node, root, block))
+        # Blocks of each key, with their smallest and largest component.
+        low = np.flatnonzero(_runs(key, block))
+        high = np.append(low[1:], len(key)) - 1
+        first = np.flatnonzero(_runs(key[low]))
+        blocks = np.diff(np.append(first, len(low)))
+        of_key, own = _runs(key).cumsum() - 1, _runs(key, block).cumsum() - 1
+        count = (first + blocks)[of_key] - own
         found = [np.empty((0, 2), np.int64)]
-        for a in range(0, len(guests), 100_000):
-            guest = guests[a : a + 100_000]
-            count = blocks[of_key[guest]]
-            host = last[np.repeat(first[of_key[guest]] - count.cumsum() + count, count) + np.arange(count.sum())]
-            guest = np.repeat(guest, count)
-            larger = (size[host] > size[guest]) | ((size[host] == size[guest]) & (root[host] > root[guest]))
-            pairs = np.stack([block[host[larger]], node[guest[larger]]], axis=1)
+        for a in range(0, len(key), 100_000):
+            n = count[a : a + 100_000]
+            guest = np.repeat(np.arange(a, a + len(n)), n)
+            host = np.repeat(own[a : a + len(n)] - n.cumsum() + n, n) + np.arange(n.sum())
+            other = (root[low[host]] != root[guest]) | (root[high[host]] != root[guest])
+            pairs = np.stack([block[low[host[other]]], node[guest[other]]], axis=1)
             pairs = pairs[np.lexsort(pairs.T)]
             found.append(pairs[_runs(*pairs.T)])
         return pa.table(list(np.concatenate(found).T.copy()), ["block", "node"])
 
-    sent = placed.select("signature", *names).mapInArrow(keyed, "bucket int, key binary, node binary, root binary, size binary, block binary, settled binary")
+    sent = placed.select("signature", *names).mapInArrow(keyed, "bucket int, key binary, node binary, root binary, block binary, settled binary")
     return sent.groupBy("bucket").applyInArrow(visits, "block long, node long").distinct()
 
 
@@ -247,18 +246,19 @@ def _links_of_block(table: pa.Table) -> pa.Table:
     here = np.flatnonzero(~guest)
     length = np.array([len(sets[i]) for i in here])
     known, at = np.unique(np.concatenate([sets[i] for i in here]), return_inverse=True)
-    begin, present, residents = length.cumsum() - length, np.zeros(len(known), np.int64), signed[here]
+    places = np.split(at, length.cumsum()[:-1])
+    present, residents = np.zeros(len(known), np.int64), signed[here]
     links = []
     for i in np.flatnonzero(guest):
-        close = (root[here] != root[i]) & (np.count_nonzero(residents != signed[i], axis=1) <= MAX_DISTANCE)
-        if not close.any():
+        close = np.flatnonzero((root[here] != root[i]) & (np.count_nonzero(residents != signed[i], axis=1) <= MAX_DISTANCE))
+        if not len(close):
             continue
         place = np.minimum(np.searchsorted(known, sets[i]), len(known) - 1)
         place = place[known[place] == sets[i]]
         present[place] = 1
-        both = np.add.reduceat(present[at], begin)
+        both = np.add.reduceat(present[np.concatenate([places[k] for k in close])], length[close].cumsum() - length[close])
         present[place] = 0
-        for j in here[close & (100 * both >= SIMILARITY * (length + len(sets[i]) - both))]:
+        for j in here[close[100 * both >= SIMILARITY * (length[close] + len(sets[i]) - both)]]:
             if root[j] != root[i]:
                 links.append((node[i], node[j]))
                 root[root == root[j]] = root[i]
@@ -271,18 +271,36 @@ def _parts(group: str) -> Column:
     return F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias(group)
 
 
-def _other_links(placed: DataFrame, sets: DataFrame, buckets: int) -> DataFrame:
-    """Links between components that share a key.
+def _blocks(placed: DataFrame) -> DataFrame:
+    """Adds ``block``, so that similar nodes are in few blocks.
 
-    ``placed`` has node, root, hub, signature and n_shingles.  Nodes live in blocks
-    with others of their component or, when alone, of their hub.  A block's sets
-    are sent once for each thousand guests, not once for each pair.
+    A component that fills a block has its own, with numbers above all others.  Any
+    other node lives with those that agree with it on two positions of the signature: of 16
+    such values, on its most frequent one.
     """
+
+    @F.arrow_udf("array<long>")
+    def values(signature: pa.Array) -> pa.Array:
+        twos = _signatures(signature).view("<u4")[:, ::4].astype(np.int64)
+        return pa.array(list(twos + (np.arange(twos.shape[1]) << 32)), pa.list_(pa.int64()))
+
+    held = materialize(placed.select("node", F.explode(values("signature")).alias("value")))
+    frequent = held.join(held.groupBy("value").agg(F.count("*").alias("n")), "value").groupBy("node").agg(F.max(F.struct("n", "value"))["value"].alias("near"))
     sizes = placed.groupBy("root").agg(F.count("*").alias("size"))
-    placed = placed.join(sizes, "root").withColumn("near", F.when(F.col("size") > 1, F.col("root")).otherwise(F.col("hub")))
-    placed = placed.join(placed.groupBy("near").agg(_parts("blocks")), "near")
-    placed = materialize(placed.withColumn("block", F.xxhash64("near", F.pmod(F.xxhash64("node"), "blocks"))).drop("near", "blocks", "hub"))
+    large = F.col("size") >= BLOCK
+    found = placed.join(sizes, "root").join(frequent, "node").withColumn("near", F.when(large, F.col("root")).otherwise(F.col("near")))
+    found = found.join(found.groupBy("near").agg(_parts("blocks")), "near")
+    number = F.shiftrightunsigned(F.xxhash64("near", F.pmod(F.xxhash64("node"), "blocks")), 1)
+    return found.withColumn("block", F.when(large, number).otherwise(-1 - number)).drop("near", "blocks", "size")
+
 
+def _other_links(placed: DataFrame, sets: DataFrame, buckets: int) -> DataFrame:
+    """Links between components that share a key.
+
+    ``placed`` has node, root, signature and n_shingles.  A block's sets are sent
+    once for each BLOCK guests, not once for each pair.
+    """
+    placed = materialize(_blocks(placed))
     visits = materialize(_visits(placed, buckets))
     node = placed.select("node", "root", "signature", "n_shingles")
     parts = visits.join(node.select("node", "n_shingles"), "node").groupBy("block").agg(_parts("parts"))
@@ -311,7 +329,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     nodes = linked.groupBy("node").agg(F.min("doc_id").alias("doc"), F.min("signature").alias("signature"), F.min("n_shingles").alias("n_shingles"))
     nodes = materialize(nodes)
     tried = materialize(star_pairs(nodes.withColumn("root", F.col("node")), buckets))
-    met = materialize(nodes.join(tried.select(F.col("root").alias("node"), "hub"), "node"))
+    met = materialize(nodes.join(tried.select(F.col("root").alias("node")), "node"))
 
     @F.arrow_udf("struct<node: long, shingles: binary>")
     def full_set(texts: pa.Array) -> pa.Array:

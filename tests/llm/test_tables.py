@@ -80,7 +80,7 @@ def test_near_duplicates(docs, rows):
     assert Counter(map(tuple, got)) == _grouped(rows)
 
 
-@pytest.mark.parametrize("block", [7, 1000])
+@pytest.mark.parametrize("block", [7, 4000])
 def test_near_duplicates_of_a_group_around_the_threshold(spark, block, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", block)
     rng = random.Random(3)
