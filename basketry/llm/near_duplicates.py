@@ -37,6 +37,9 @@ MAX_DISTANCE = 2 * CHUNKS - 1
 BLOCK = 4000
 BLOCK_SHINGLES = 2_000_000
 
+# Keys that one task sorts at a time, unless that takes more buckets than there are tasks for.
+BUCKET_KEYS = 1_000_000
+
 _RANDOM = np.random.default_rng(5)
 _FACTORS = (_RANDOM.integers(0, 1 << 31, (POSITIONS, 1)) * 2 + 1).astype(np.uint32)
 _OFFSETS = _RANDOM.integers(0, 1 << 32, (POSITIONS, 1)).astype(np.uint32)
@@ -90,8 +93,14 @@ def _runs(*columns: np.ndarray) -> np.ndarray:
     return new
 
 
-def _numbers(column: pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(x for x in column.to_pylist() if x), np.int64)
+def _numbers(column: pa.ChunkedArray, kind: type = np.int64) -> np.ndarray:
+    return np.frombuffer(b"".join(x for x in column.to_pylist() if x), kind)
+
+
+def _received(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Key, node and root of a bucket's rows, as :func:`_dealt` packs them."""
+    node = _numbers(table["node"])
+    return _numbers(table["key"], np.uint32), node, node ^ _numbers(table["root"])
 
 
 def _signatures(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -112,11 +121,14 @@ def _keys(signed: np.ndarray) -> np.ndarray:
 
 
 def _dealt(batches: Iterator[pa.RecordBatch], names: list[str], buckets: int, reduce: Callable | None = None) -> Iterator[pa.RecordBatch]:
-    """Every key of the nodes with the columns ``names``, packed, in rows for each bucket.
+    """Every key of the nodes with node, root and the columns ``names``, packed, in rows for each bucket.
 
     ``reduce`` gets the keys and columns of some thousand nodes; it returns the
-    positions that must travel and what it has settled by itself.
+    positions that must travel and what it has settled by itself.  Half of a key is
+    enough within its bucket: keys that agree by chance only add comparisons.  A
+    root is sent as its difference from the node, which is mostly 0 and packs well.
     """
+    names = ["node", "root", *names]
     columns = ["bucket", "key", *names, "settled"]
     for batch in batches:
         for a in range(0, batch.num_rows, 8000):
@@ -127,7 +139,8 @@ def _dealt(batches: Iterator[pa.RecordBatch], names: list[str], buckets: int, re
             if reduce:
                 sent, settled = reduce(*values)
                 values = [v[sent] for v in values]
-            bucket = (values[0].view(np.uint64) >> np.uint64(20)) % np.uint64(buckets)
+            bucket = (values[0].view(np.uint64) >> np.uint64(32)) % np.uint64(buckets)
+            values[0], values[2] = values[0].astype(np.uint32), values[1] ^ values[2]
             order = np.argsort(bucket, kind="stable")
             edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
             rows = [(b, *(v[order[edges[b] : edges[b + 1]]].tobytes() for v in values), None) for b in range(buckets) if edges[b] < edges[b + 1]]
@@ -169,10 +182,10 @@ def star_pairs(placed: DataFrame, buckets: int) -> DataFrame:
             sent, found = _stars(*values)
             return sent, found.tobytes()
 
-        return _dealt(batches, ["node", "root"], buckets, reduce)
+        return _dealt(batches, [], buckets, reduce)
 
     def met(table: pa.Table) -> pa.Table:
-        found = [_numbers(table["settled"]).reshape(-1, 4), _stars(*(_numbers(table[c]) for c in ("key", "node", "root")))[1]]
+        found = [_numbers(table["settled"]).reshape(-1, 4), _stars(*_received(table))[1]]
         return pa.table(list(_least(np.concatenate(found)).T.copy()), ["root", "hub_root", "hub", "node"])
 
     sent = placed.select("signature", "node", "root").mapInArrow(keyed, "bucket int, key binary, node binary, root binary, settled binary")
@@ -205,13 +218,11 @@ def _visits(placed: DataFrame, buckets: int) -> DataFrame:
     Of two nodes that share a key and are in different components, the one of the
     smaller block number visits the block of the other.
     """
-    names = ["node", "root", "block"]
-
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _dealt(batches, names, buckets)
+        return _dealt(batches, ["block"], buckets)
 
     def visits(table: pa.Table) -> pa.Table:
-        key, node, root, block = (_numbers(table[c]) for c in ("key", *names))
+        key, node, root, block = *_received(table), _numbers(table["block"])
         order = np.lexsort((root, block, key))
         key, node, root, block = (v[order] for v in (key, node, root, block))
         # Blocks of each key, with their smallest and largest component.
@@ -221,21 +232,39 @@ def _visits(placed: DataFrame, buckets: int) -> DataFrame:
         blocks = np.diff(np.append(first, len(low)))
         of_key, own = _runs(key).cumsum() - 1, _runs(key, block).cumsum() - 1
         count = (first + blocks)[of_key] - own
-        found = [np.empty((0, 2), np.int64)]
+        found = np.empty((0, 2), np.int64)
         for a in range(0, len(key), 100_000):
             n = count[a : a + 100_000]
             guest = np.repeat(np.arange(a, a + len(n)), n)
             host = np.repeat(own[a : a + len(n)] - n.cumsum() + n, n) + np.arange(n.sum())
             other = (root[low[host]] != root[guest]) | (root[high[host]] != root[guest])
-            pairs = np.stack([block[low[host[other]]], node[guest[other]]], axis=1)
+            pairs = np.concatenate([found, np.stack([block[low[host[other]]], node[guest[other]]], axis=1)])
             pairs = pairs[np.lexsort(pairs.T)]
-            found.append(pairs[_runs(*pairs.T)])
-        return pa.table(list(np.concatenate(found).T.copy()), ["block", "node"])
+            found = pairs[_runs(*pairs.T)]
+        return pa.table(list(found.T.copy()), ["block", "node"])
 
-    sent = placed.select("signature", *names).mapInArrow(keyed, "bucket int, key binary, node binary, root binary, block binary, settled binary")
+    sent = placed.select("signature", "node", "root", "block").mapInArrow(keyed, "bucket int, key binary, node binary, root binary, block binary, settled binary")
     return sent.groupBy("bucket").applyInArrow(visits, "block long, node long").distinct()
 
 
+def _close(signed: np.ndarray, root: np.ndarray, here: np.ndarray, residents: np.ndarray, i: int) -> np.ndarray:
+    """The residents of other components whose signatures are near that of node ``i``."""
+    return np.flatnonzero((root[here] != root[i]) & (np.count_nonzero(residents != signed[i], axis=1) <= MAX_DISTANCE))
+
+
+def _near_signatures(table: pa.Table) -> pa.Table:
+    """The guests and residents of a block that may be linked, by their signatures."""
+    guest, root = table["guest"].to_numpy(), table["root"].to_numpy()
+    signed = _signatures(table["signature"])
+    here = np.flatnonzero(~guest)
+    residents, near = signed[here], np.zeros(len(guest), bool)
+    for i in np.flatnonzero(guest):
+        close = _close(signed, root, here, residents, i)
+        near[here[close]] = True
+        near[i] = len(close) > 0
+    return table.select(["block", "part", "guest", "node"]).filter(pa.array(near))
+
+
 def _links_of_block(table: pa.Table) -> pa.Table:
     """Links between the guests and the residents of a block, enough to join all
     components that are linked: signatures first, then the full sets."""
@@ -250,7 +279,7 @@ def _links_of_block(table: pa.Table) -> pa.Table:
     present, residents = np.zeros(len(known), np.int64), signed[here]
     links = []
     for i in np.flatnonzero(guest):
-        close = np.flatnonzero((root[here] != root[i]) & (np.count_nonzero(residents != signed[i], axis=1) <= MAX_DISTANCE))
+        close = _close(signed, root, here, residents, i)
         if not len(close):
             continue
         place = np.minimum(np.searchsorted(known, sets[i]), len(known) - 1)
@@ -297,8 +326,9 @@ def _blocks(placed: DataFrame) -> DataFrame:
 def _other_links(placed: DataFrame, sets: DataFrame, buckets: int) -> DataFrame:
     """Links between components that share a key.
 
-    ``placed`` has node, root, signature and n_shingles.  A block's sets are sent
-    once for each BLOCK guests, not once for each pair.
+    ``placed`` has node, root, signature and n_shingles.  A block's signatures are
+    sent once for each BLOCK guests, not once for each pair; full sets follow only
+    for nodes with a near signature.
     """
     placed = materialize(_blocks(placed))
     visits = materialize(_visits(placed, buckets))
@@ -307,7 +337,10 @@ def _other_links(placed: DataFrame, sets: DataFrame, buckets: int) -> DataFrame:
     guests = visits.join(parts, "block").select("block", F.pmod(F.xxhash64("node"), "parts").cast("int").alias("part"), "node", F.lit(True).alias("guest"))
     residents = placed.select("block", "node").join(parts, "block")
     residents = residents.select("block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "node", F.lit(False).alias("guest"))
-    full = guests.union(residents).join(node.drop("n_shingles").join(sets, "node"), "node")
+    node = node.drop("n_shingles")
+    near = guests.union(residents).join(node, "node").groupBy("block", "part")
+    near = near.applyInArrow(_near_signatures, "block long, part int, guest boolean, node long")
+    full = materialize(near).join(node, "node").join(sets, "node")
     return full.groupBy("block", "part").applyInArrow(_links_of_block, "a long, b long")
 
 
@@ -321,15 +354,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     equal results.
     """
     spark = docs.sparkSession
-    buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     profiles = materialize(texts.withColumn("p", _profile(F.col("text"))).select("doc_id", "p.*"))
 
     linked = profiles.where("doc_id is not null and node is not null")
     nodes = linked.groupBy("node").agg(F.min("doc_id").alias("doc"), F.min("signature").alias("signature"), F.min("n_shingles").alias("n_shingles"))
     nodes = materialize(nodes)
+    buckets = min(most, 1 + nodes.count() * len(_KEYS) // BUCKET_KEYS)
     tried = materialize(star_pairs(nodes.withColumn("root", F.col("node")), buckets))
     met = materialize(nodes.join(tried.select(F.col("root").alias("node")), "node"))
+    buckets = min(most, 1 + met.count() * len(_KEYS) // BUCKET_KEYS)
 
     @F.arrow_udf("struct<node: long, shingles: binary>")
     def full_set(texts: pa.Array) -> pa.Array:
