@@ -303,14 +303,15 @@ def _parts(group: str) -> Column:
 def _blocks(placed: DataFrame) -> DataFrame:
     """Adds ``block``, so that similar nodes are in few blocks.
 
-    A component that fills a block has its own, with numbers above all others.  Any
-    other node lives with those that agree with it on two positions of the signature: of 16
-    such values, on its most frequent one.
+    A component that fills a block has its own.  Any other node lives with those that
+    agree with it on two positions of the signature: of 64 such values, on its most
+    frequent one.  Larger groups have larger numbers, so that the few nodes of a small
+    block visit a large one and not the other way round.
     """
 
     @F.arrow_udf("array<long>")
     def values(signature: pa.Array) -> pa.Array:
-        twos = _signatures(signature).view("<u4")[:, ::4].astype(np.int64)
+        twos = _signatures(signature).view("<u4").astype(np.int64)
         return pa.array(list(twos + (np.arange(twos.shape[1]) << 32)), pa.list_(pa.int64()))
 
     held = materialize(placed.select("node", F.explode(values("signature")).alias("value")))
@@ -318,9 +319,10 @@ def _blocks(placed: DataFrame) -> DataFrame:
     sizes = placed.groupBy("root").agg(F.count("*").alias("size"))
     large = F.col("size") >= BLOCK
     found = placed.join(sizes, "root").join(frequent, "node").withColumn("near", F.when(large, F.col("root")).otherwise(F.col("near")))
-    found = found.join(found.groupBy("near").agg(_parts("blocks")), "near")
-    number = F.shiftrightunsigned(F.xxhash64("near", F.pmod(F.xxhash64("node"), "blocks")), 1)
-    return found.withColumn("block", F.when(large, number).otherwise(-1 - number)).drop("near", "blocks", "size")
+    found = found.join(found.groupBy("near").agg(_parts("blocks"), F.floor(F.log2(F.count("*"))).alias("rank")), "near")
+    number = F.shiftrightunsigned(F.xxhash64("near", F.pmod(F.xxhash64("node"), "blocks")), 7)
+    rank = F.when(large, 63).otherwise(F.col("rank")).cast("long")
+    return found.withColumn("block", F.shiftleft(rank, 57) + number).drop("near", "blocks", "rank", "size")
 
 
 def _other_links(placed: DataFrame, sets: DataFrame, buckets: int) -> DataFrame:
