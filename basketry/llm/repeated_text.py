@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm.suffixes import repeated_starts
@@ -191,3 +191,20 @@ def drop_repeated_text(docs: DataFrame, size: int = 400) -> DataFrame:
     joined = hashed.join(found, F.col("_text_hash") == F.col("text_hash"), "left").drop("text_hash")
     done = joined.withColumn("_cut", cut(F.col("text"), F.col("_found")))
     return done.withColumns({name: F.col("_cut")[name] for name in ("n_bytes", "removed", "kept")}).drop("_cut", "_found", "_text_hash")
+
+
+def remaining_text(text: Column, removed: Column) -> Column:
+    """The text without the ``removed`` byte runs; characters cut in two go whole."""
+
+    @F.arrow_udf("string")
+    def rest(texts: pa.Array, removed: pa.Array) -> pa.Array:
+        rows = []
+        for text, spans in zip(texts.to_pylist(), removed.to_pylist(), strict=True):
+            if text and spans:
+                data = text.encode()
+                edges = [0, *(x for s in spans for x in (s["from"], s["to"])), len(data)]
+                text = "".join(data[a:b].decode(errors="ignore") for a, b in zip(edges[::2], edges[1::2], strict=True))
+            rows.append(text)
+        return pa.array(rows, pa.string())
+
+    return rest(text, removed)

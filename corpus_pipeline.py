@@ -35,9 +35,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def without_repeated_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cuts strings of 400 bytes and more that occur elsewhere."""
     cut = repeated_text.drop_repeated_text(docs)
-    # A cut may fall inside a character, whose remaining bytes go as well.
-    rest = F.when(F.size("removed") == 0, F.col("text")).otherwise(F.regexp_replace(F.decode("kept", "UTF-8"), "�", ""))
-    return cut.withColumn("text", rest).withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
+    return cut.withColumn("text", repeated_text.remaining_text(F.col("text"), F.col("removed"))).withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
