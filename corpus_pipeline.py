@@ -20,6 +20,16 @@ from basketry.session import work_path
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a number of their own, ``row``: a doc_id may be null or repeated.
+
+    They are written to the shared work folder, so that every reader sees the same numbers.
+    """
+    path = work_path(spark, "rows", uuid.uuid4().hex)
+    docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")).write.option("compression", "zstd").parquet(path)
+    return spark.read.parquet(path)
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that the quality model scores below one half."""
     model = quality_model.fit(docs, spark.read.parquet(f"{folder}/labels.parquet"))
@@ -27,9 +37,12 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the first document of each group of near duplicates."""
-    dropped = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*COLUMNS)
+    """Keeps one document of each group of near duplicates: that of the smallest doc_id."""
+    rows = _numbered(spark, docs)
+    groups = near_duplicates.near_duplicates(rows.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    kept = groups.join(rows.select("row", "doc_id"), "row").groupBy("component_id").agg(first.alias("first")).select("first.row")
+    return rows.join(kept, "row", "left_semi").select(*COLUMNS)
 
 
 def without_repeated_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

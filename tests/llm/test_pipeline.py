@@ -32,3 +32,17 @@ def test_characters_cut_in_two_go_whole(spark):
     rows = spark.createDataFrame(texts, "text string, removed array<struct<from: int, to: int>>")
     found = rows.select(repeated_text.remaining_text(F.col("text"), F.col("removed")).alias("t")).collect()
     assert [r.t for r in found] == ["�z", "plain", None, ""]
+
+
+def _documents(spark, rows):
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    return spark.createDataFrame([(i, text, "en", "a", len(text)) for i, text in rows], schema).repartition(3)
+
+
+def test_one_of_each_counts_rows_not_ids(spark):
+    same, near, other = (" ".join(f"{c}{k}" for k in range(200)) for c in "abc")
+    # Two equal rows, a copy without id, and two texts under one id of which one is a near copy.
+    rows = [(1, same), (1, same), (None, same), (2, near), (3, f"{near} more"), (3, other), (None, "alone"), (4, ""), (4, "")]
+    kept = corpus_pipeline.one_of_each(spark, _documents(spark, rows), "")
+    expected = [(1, same), (2, near), (3, other), (None, "alone"), (4, ""), (4, "")]
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(expected, key=str)
