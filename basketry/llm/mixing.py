@@ -52,17 +52,18 @@ def source_targets(sizes: DataFrame, share: float, most: float, weights: tuple[i
     )
 
 
-def mix(docs: DataFrame, weight: Column, share: float = 1.5, most: float = 2.0, seed: int = 0) -> DataFrame:
+def mix(docs: DataFrame, weight: Column, share: float = 1.5, most: float = 2.0, seed: int = 0, carried: tuple[str, ...] = ()) -> DataFrame:
     """How often each document goes into the mix.
 
     ``docs`` has doc_id, source, size and what ``weight`` reads; a weight that is
     null or not positive counts as the least, 1e-6.  Returns doc_id, source, size,
-    source_size, target (of the source), times and taken (size x times).  Repeated
-    rows are separate documents with equal keys.  Reruns agree.
+    source_size, target (of the source), times and taken (size x times), and the columns
+    ``carried``, which tell repeated rows apart: these are separate documents with
+    equal keys.  Reruns agree.
     """
     u = (F.xxhash64(F.lit(seed), "doc_id", "size").bitwiseAND(F.lit((1 << 52) - 1)) + 0.5) / F.lit(float(1 << 52))
     w = F.greatest(F.coalesce(weight.cast("double"), F.lit(0.0)), F.lit(1e-6))
-    keyed = materialize(docs.select("doc_id", "source", "size", (-F.log(u) / w).alias("key")))
+    keyed = materialize(docs.select("doc_id", "source", "size", *carried, (-F.log(u) / w).alias("key")))
     # Ascending in the key, and about even over the buckets.
     keyed = keyed.withColumn("bucket", F.floor((1 - F.exp(-F.col("key"))) * KEY_BUCKETS))
 
@@ -85,11 +86,11 @@ def mix(docs: DataFrame, weight: Column, share: float = 1.5, most: float = 2.0,
     placed = keyed.join(plan, F.col("s").eqNullSafe(F.col("source")), "left").drop("s")
 
     split = F.col("bucket") == F.col("last")
-    in_order = Window.partitionBy("source").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_order = Window.partitionBy("source").orderBy("key", "doc_id", "size", *carried).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     at_end = placed.where(split).withColumn("upto", F.col("before") + F.sum("size").over(in_order))
     # A document counts if more than half of it fits.
     at_end = at_end.withColumn("more", (F.col("upto") - F.col("size") / 2 <= F.col("left")).cast("long")).drop("upto")
     others = placed.where(~F.coalesce(split, F.lit(False))).withColumn("more", F.coalesce(F.col("bucket") < F.col("last"), F.lit(False)).cast("long"))
     return others.unionByName(at_end).withColumn("times", F.col("passes") + F.col("more")).select(
-        "doc_id", "source", "size", "source_size", "target", "times", (F.col("size") * F.col("times")).alias("taken")
+        "doc_id", "source", "size", "source_size", "target", "times", (F.col("size") * F.col("times")).alias("taken"), *carried
     )

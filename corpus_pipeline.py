@@ -53,10 +53,11 @@ def without_repeated_text(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeats and samples documents so that sources meet their target weights."""
-    sized = docs.withColumn("size", mixing.word_count(F.col("text")))
-    weighted = document_weight(sized.select("doc_id", "source", "size"), spark.read.parquet(f"{folder}/labels.parquet"))
-    times = mixing.mix(weighted, F.col("weight")).where("times > 0").select("doc_id", "times")
-    repeated = docs.join(times, "doc_id").withColumn("time", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))))
+    rows = _numbered(spark, docs)
+    sized = rows.select("row", "doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+    weighted = document_weight(sized, spark.read.parquet(f"{folder}/labels.parquet"))
+    times = mixing.mix(weighted, F.col("weight"), carried=("row",)).where("times > 0").select("row", "times")
+    repeated = rows.join(times, "row").withColumn("time", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))))
     return repeated.select(*COLUMNS)
 
 

@@ -46,3 +46,11 @@ def test_one_of_each_counts_rows_not_ids(spark):
     kept = corpus_pipeline.one_of_each(spark, _documents(spark, rows), "")
     expected = [(1, same), (2, near), (3, other), (None, "alone"), (4, ""), (4, "")]
     assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(expected, key=str)
+
+
+def test_mix_repeats_documents_without_id_and_with_a_shared_one(spark, odd_dir):
+    rows = [(None if k % 2 else 7, f"text {k}") for k in range(40)]
+    mixed = corpus_pipeline.mixed_sources(spark, _documents(spark, rows), odd_dir).collect()
+    # One source of 80 words: the target is 120, each text comes once or twice.
+    assert len(mixed) == 60
+    assert {(r.doc_id, r.text) for r in mixed} == set(rows)
