@@ -110,9 +110,9 @@ def _candidates(texts: DataFrame, size: int, buckets: int) -> DataFrame:
     return sent.groupBy("bucket").applyInArrow(met, _SEGMENT.replace("periodic boolean, copies int", "repeated boolean, alone boolean"))
 
 
-def _matched(texts: DataFrame, candidates: DataFrame, size: int, buckets: int) -> DataFrame:
-    """Of segments that differ but share an anchor: anchor, content and the starts
-    (packed, from the segment's start) of windows found elsewhere."""
+def _pieces(texts: DataFrame, candidates: DataFrame, buckets: int) -> DataFrame:
+    """Segments that differ but share an anchor, with their bytes, for each shard that
+    compares them: shard, anchor, content and piece."""
     distinct = candidates.where("not alone").groupBy("anchor", "content").agg(F.min(F.struct("text_hash", "start", "length")).alias("at"))
     distinct = materialize(distinct.select("anchor", "content", "at.*"))
     held = distinct.groupBy("anchor").agg(F.sum("length").alias("bytes"))
@@ -134,16 +134,23 @@ def _matched(texts: DataFrame, candidates: DataFrame, size: int, buckets: int) -
                 pieces = pa.array([data[p["start"] : p["start"] + p["length"]] for p in parts])
                 yield pa.RecordBatch.from_arrays([*columns, pieces], ["shard", "anchor", "content", "piece"])
 
+    # Of equal texts one sends the segments: a text may have millions of copies.
+    once = texts.dropDuplicates(["text_hash"])
+    return once.join(wanted, "text_hash").select("text", "parts").mapInArrow(slices, "shard long, anchor long, content long, piece binary")
+
+
+def _matched(texts: DataFrame, candidates: DataFrame, size: int, buckets: int) -> DataFrame:
+    """Of segments that differ but share an anchor: anchor, content and the starts
+    (packed, from the segment's start) of windows found elsewhere."""
+
     def sort_shard(table: pa.Table) -> pa.Table:
-        # Copies of a document send their segments again.
         pieces = {(row["anchor"], row["content"]): row["piece"] for row in table.to_pylist()}
         found = repeated_starts(list(pieces.values()), size)
         rows = [(*key, starts.astype("<i4").tobytes()) for key, starts in zip(pieces, found, strict=True) if len(starts)]
         anchor, content, starts = zip(*rows, strict=True) if rows else ([], [], [])
         return pa.table({"anchor": pa.array(anchor, pa.int64()), "content": pa.array(content, pa.int64()), "starts": pa.array(starts, pa.binary())})
 
-    sent = texts.join(wanted, "text_hash").select("text", "parts").mapInArrow(slices, "shard long, anchor long, content long, piece binary")
-    found = sent.groupBy("shard").applyInArrow(sort_shard, "anchor long, content long, starts binary")
+    found = _pieces(texts, candidates, buckets).groupBy("shard").applyInArrow(sort_shard, "anchor long, content long, starts binary")
     return found.groupBy("anchor", "content").agg(F.collect_list("starts").alias("starts"))
 
 

@@ -63,6 +63,15 @@ def test_repeated_text(docs, rows, shard, monkeypatch):
     assert Counter((r.doc_id, bytes(r.kept)) for r in got) == expected
 
 
+def test_copies_of_a_text_send_their_segments_once(spark):
+    text = " ".join(f"w{k}" for k in range(200))
+    rows = spark.createDataFrame([(t,) for t in [text] * 50 + [text.replace("w150", "new")]], "text string").repartition(3)
+    texts = rows.select(F.xxhash64("text").alias("text_hash"), "text")
+    sent = repeated_text._pieces(texts, repeated_text._candidates(texts, 100, 4), 4).drop("piece").collect()
+    assert sent
+    assert len(sent) == len(set(sent))
+
+
 def _grouped(rows):
     """doc_id, smallest doc_id reachable and kept of each row, by comparing all pairs."""
     sets = [set(near_duplicates.shingles(t).tolist()) if i is not None else set() for i, t, *_ in rows]
