@@ -40,6 +40,9 @@ BLOCK_SHINGLES = 2_000_000
 # Keys that one task sorts at a time, unless that takes more buckets than there are tasks for.
 BUCKET_KEYS = 1_000_000
 
+# Pairs of a node and a block that a task holds at a time (about 100 MB of arrays).
+PAIRS = 1_000_000
+
 _RANDOM = np.random.default_rng(5)
 _FACTORS = (_RANDOM.integers(0, 1 << 31, (POSITIONS, 1)) * 2 + 1).astype(np.uint32)
 _OFFSETS = _RANDOM.integers(0, 1 << 32, (POSITIONS, 1)).astype(np.uint32)
@@ -212,6 +215,50 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(_similar("set_a", "set_b")).select("a", "b")
 
 
+def _slices(count: np.ndarray) -> Iterator[slice]:
+    """Cuts rows that stand for ``count`` pairs each into slices of about PAIRS pairs."""
+    edges = np.flatnonzero(np.append(_runs(count.cumsum() // PAIRS), True))
+    return map(slice, edges[:-1].tolist(), edges[1:].tolist())
+
+
+def _spread(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The numbers first, first + 1, ... of each row, ``count`` of them."""
+    return np.repeat(first - count.cumsum() + count, count) + np.arange(count.sum())
+
+
+def _met_blocks(key: np.ndarray, node: np.ndarray, root: np.ndarray, block: np.ndarray) -> np.ndarray:
+    """The distinct pairs of a block and a node that visits it, see :func:`_visits`."""
+    order = np.lexsort((root, block, key))
+    key, node, root, block = (v[order] for v in (key, node, root, block))
+    # A key within one component has nothing to compare.
+    first = np.flatnonzero(_runs(key))
+    several = np.minimum.reduceat(root, first) != np.maximum.reduceat(root, first)
+    open_ = several[_runs(key).cumsum() - 1]
+    key, node, root, block = (v[open_] for v in (key, node, root, block))
+    # Blocks of each key, with their smallest and largest component.
+    low = np.flatnonzero(_runs(key, block))
+    high = np.append(low[1:], len(key)) - 1
+    first = np.flatnonzero(_runs(key[low]))
+    blocks = np.diff(np.append(first, len(low)))
+    # Nodes of one component in a block of a key visit the same blocks.
+    group = np.flatnonzero(_runs(key, block, root))
+    size = np.diff(np.append(group, len(key)))
+    of_key, own = (_runs(key).cumsum() - 1)[group], (_runs(key, block).cumsum() - 1)[group]
+    count = (first + blocks)[of_key] - own
+    found = np.empty((0, 2), np.int64)
+    for some in _slices(count):
+        guest, host = np.repeat(np.arange(some.start, some.stop), count[some]), _spread(own[some], count[some])
+        other = (root[low[host]] != root[group[guest]]) | (root[high[host]] != root[group[guest]])
+        guest, host = guest[other], host[other]
+        for part in _slices(size[guest]):
+            n = size[guest[part]]
+            pairs = np.stack([np.repeat(block[low[host[part]]], n), node[_spread(group[guest[part]], n)]], axis=1)
+            pairs = np.concatenate([found, pairs])
+            pairs = pairs[np.lexsort(pairs.T)]
+            found = pairs[_runs(*pairs.T)]
+    return found
+
+
 def _visits(placed: DataFrame, buckets: int) -> DataFrame:
     """Which blocks a node must be compared with: ``block``, ``node``.
 
@@ -222,25 +269,7 @@ def _visits(placed: DataFrame, buckets: int) -> DataFrame:
         return _dealt(batches, ["block"], buckets)
 
     def visits(table: pa.Table) -> pa.Table:
-        key, node, root, block = *_received(table), _numbers(table["block"])
-        order = np.lexsort((root, block, key))
-        key, node, root, block = (v[order] for v in (key, node, root, block))
-        # Blocks of each key, with their smallest and largest component.
-        low = np.flatnonzero(_runs(key, block))
-        high = np.append(low[1:], len(key)) - 1
-        first = np.flatnonzero(_runs(key[low]))
-        blocks = np.diff(np.append(first, len(low)))
-        of_key, own = _runs(key).cumsum() - 1, _runs(key, block).cumsum() - 1
-        count = (first + blocks)[of_key] - own
-        found = np.empty((0, 2), np.int64)
-        for a in range(0, len(key), 100_000):
-            n = count[a : a + 100_000]
-            guest = np.repeat(np.arange(a, a + len(n)), n)
-            host = np.repeat(own[a : a + len(n)] - n.cumsum() + n, n) + np.arange(n.sum())
-            other = (root[low[host]] != root[guest]) | (root[high[host]] != root[guest])
-            pairs = np.concatenate([found, np.stack([block[low[host[other]]], node[guest[other]]], axis=1)])
-            pairs = pairs[np.lexsort(pairs.T)]
-            found = pairs[_runs(*pairs.T)]
+        found = _met_blocks(*_received(table), _numbers(table["block"]))
         return pa.table(list(found.T.copy()), ["block", "node"])
 
     sent = placed.select("signature", "node", "root", "block").mapInArrow(keyed, "bucket int, key binary, node binary, root binary, block binary, settled binary")

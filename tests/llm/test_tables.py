@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -104,6 +105,19 @@ def test_near_duplicates_of_a_group_around_the_threshold(spark, block, monkeypat
     assert Counter(map(tuple, got.select("doc_id", "component_id", "kept").collect())) == expected
 
 
+@pytest.mark.parametrize("others", [0, 1])
+def test_a_large_component_is_not_paired_with_itself(others):
+    node = np.arange(60_000)
+    root = np.where(node < others, -1, 0)
+    tracemalloc.start()
+    found = near_duplicates._met_blocks(np.zeros(len(node), np.uint32), node, root, node % 300)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # The other node is in the first block: it visits all, and its neighbours there visit it.
+    assert len(found) == others * (300 + 60_000 // 300 - 1)
+    assert peak < 50_000_000
+
+
 def test_mix_meets_targets_and_reruns_agree(docs):
     sized = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
     got = mixing.mix(sized, F.lit(1.0)).toPandas()
