@@ -16,6 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,7 +64,9 @@ def _received(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return ids, np.repeat(np.arange(len(ids)), counts), start - np.repeat(before, counts)
 
 
-def _chunk(ids: list[tuple[int, int]], hashes: list[np.ndarray], words: int, buckets: int) -> Iterator[tuple]:
+def _chunk(ids: list[tuple[int, int]], hashes: list[np.ndarray], number: int, buckets: int) -> Iterator[tuple]:
+    """The rows that a chunk of documents sends.  Repeats settled here need no common
+    bucket: ``number`` deals them out, so that chunks with one text don't meet."""
     keys = np.array(ids, np.int64).reshape(-1, 2)
     order = np.lexsort((keys[:, 1], keys[:, 0]))
     keys, hashes = keys[order], [hashes[k] for k in order]
@@ -80,7 +83,7 @@ def _chunk(ids: list[tuple[int, int]], hashes: list[np.ndarray], words: int, buc
     repeated = np.empty(len(order), bool)
     repeated[order] = owner > owner[np.flatnonzero(first)][first.cumsum() - 1]
     if repeated.any():
-        yield _send(int(window[0] % np.uint64(buckets)), keys, doc[repeated], start[repeated], None)
+        yield _send(number % buckets, keys, doc[repeated], start[repeated], None)
     rest = np.flatnonzero(~repeated)
     bucket = (window[rest] >> np.uint64(32)) % np.uint64(buckets)
     order = np.argsort(bucket, kind="stable")
@@ -101,6 +104,7 @@ def repeated_windows(docs: DataFrame, words: int, buckets: int) -> DataFrame:
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, hashes, held = [], [], 0
+        number = TaskContext.get().partitionId()
         for batch in batches:
             for doc_id, text_hash, text in zip(*(c for c in batch.columns), strict=True):
                 found = window_hashes(word_hashes(text.as_py().encode().split()), words)
@@ -109,9 +113,10 @@ def repeated_windows(docs: DataFrame, words: int, buckets: int) -> DataFrame:
                     hashes.append(found)
                     held += len(found)
                 if held >= CHUNK_WORDS:
-                    yield from (_rows(_SENT, [row]) for row in _chunk(ids, hashes, words, buckets))
+                    yield from (_rows(_SENT, [row]) for row in _chunk(ids, hashes, number, buckets))
                     ids, hashes, held = [], [], 0
-        yield from (_rows(_SENT, [row]) for row in _chunk(ids, hashes, words, buckets))
+                    number += 1
+        yield from (_rows(_SENT, [row]) for row in _chunk(ids, hashes, number, buckets))
 
     def settled(table: pa.Table) -> pa.Table:
         rows, ids, docs_, starts, windows, sizes = [], [], [], [], [], 0

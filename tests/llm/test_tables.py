@@ -73,6 +73,13 @@ def test_copies_of_a_text_send_their_segments_once(spark):
     assert len(sent) == len(set(sent))
 
 
+def test_chunks_with_one_text_deal_out_their_repeats():
+    window = np.arange(100, dtype=np.uint64)
+    chunks = [list(passages._chunk([(2 * k, 0), (2 * k + 1, 0)], [window, window], k, 16)) for k in range(16)]
+    settled = [bucket for rows in chunks for bucket, *_, hashes in rows if hashes is None]
+    assert sorted(settled) == list(range(16))
+
+
 def _grouped(rows):
     """doc_id, smallest doc_id reachable and kept of each row, by comparing all pairs."""
     sets = [set(near_duplicates.shingles(t).tolist()) if i is not None else set() for i, t, *_ in rows]
