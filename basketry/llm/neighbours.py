@@ -40,6 +40,8 @@ class Forest:
                 along = own @ directions[node]
                 splits[node] = np.median(along) if len(own) else 0.0
                 held[2 * node + 1], held[2 * node + 2] = own[along <= splits[node]], own[along > splits[node]]
+        # Different vectors that each leaf holds at least.
+        self.sizes = np.bincount(self.leaves(np.unique(sample, axis=0)).ravel(), minlength=trees * 2**depth)
 
     def leaves(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf of each vector in each tree, numbered over the forest."""
@@ -53,13 +55,14 @@ class Forest:
             found[tree] = node - inner + tree * (inner + 1)
         return found
 
-    def search(self, query: np.ndarray, visits: int) -> list[int]:
-        """The ``visits`` leaves of the forest that are nearest to a query."""
+    def search(self, query: np.ndarray, visits: int, k: int) -> list[int]:
+        """The ``visits`` leaves of the forest that are nearest to a query, and more
+        until those of one tree hold ``k`` vectors besides the query or none is left."""
         inner = 2**self.depth - 1
         margins = self.directions @ query - self.splits
         queue = [(0.0, tree, 0) for tree in range(self.trees)]
-        found = []
-        while queue and len(found) < visits:
+        found, held = [], [0] * self.trees
+        while queue and (len(found) < visits or max(held) <= k):
             far, tree, node = heapq.heappop(queue)
             while node < inner:
                 margin = margins[tree, node]
@@ -67,6 +70,7 @@ class Forest:
                 heapq.heappush(queue, (far + margin * margin, tree, 4 * node + 3 - near))
                 node = near
             found.append(node - inner + tree * (inner + 1))
+            held[tree] += self.sizes[found[-1]]
         return found
 
 
@@ -128,7 +132,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, visite
         for batch in batches:
             ids, held = read(batch)
             for query, v in zip(ids.tolist(), held, strict=True):
-                leaf = np.repeat(forest.search(v, visits), blocks)
+                leaf = np.repeat(forest.search(v, visits, k), blocks)
                 yield batch_of(leaf, np.tile(np.arange(blocks), len(leaf) // blocks), np.full(len(leaf), query), [v.tobytes()] * len(leaf))
 
     def compare(queries: pa.Table, held: pa.Table) -> pa.Table:

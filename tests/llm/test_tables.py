@@ -168,6 +168,13 @@ def test_neighbours_equal_brute_force_when_all_leaves_are_visited(spark):
     assert {(r.query_id, r["rank"], r.vec_id) for r in got} == expected
 
 
+def test_neighbours_of_a_small_table_are_all_found(spark):
+    held = np.random.default_rng(2).standard_normal((21, 8))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(held)], "vec_id long, embedding array<float>")
+    got = neighbours.nearest_neighbours(vectors, F.lit(True)).collect()
+    assert {(r.query_id, r.vec_id) for r in got} == {(a, b) for a in range(21) for b in range(21) if a != b}
+
+
 def test_empty_tables(spark, docs):
     empty = docs.where("doc_id < 0")
     assert passages.drop_repeated_passages(empty).count() == 0
