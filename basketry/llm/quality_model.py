@@ -128,12 +128,15 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", max_docs: in
     """Learns ``label`` (0 or 1) of labelled documents (``doc_id`` and the label).
 
     At most ``max_docs`` of them are used, picked by a hash of the id.  Null
-    labels and ids are left out; ids with both labels count by the majority.
+    labels and ids are left out; ids with both labels count by the majority.  Of
+    documents with one id, that of the smallest text hash is used.
     """
     known = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg((F.avg(label) >= 0.5).cast("double").alias("_y"))
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
     found = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    rows = found.select("doc_id", _statistics_column(F.col("text")).alias("x"), "_y").toPandas().sort_values("doc_id", kind="stable")
+    measured = found.select("doc_id", F.xxhash64("text").alias("hash"), _statistics_column(F.col("text")).alias("x"), "_y")
+    single = measured.groupBy("doc_id").agg(F.min(F.struct("hash", "x", "_y")).alias("d")).select("doc_id", "d.x", "d._y")
+    rows = single.toPandas().sort_values("doc_id", kind="stable")
     x = np.array(rows["x"].tolist(), float).reshape(-1, len(STATISTICS))
     return fit_trees(x, rows["_y"].to_numpy(float))
 

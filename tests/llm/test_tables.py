@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from basketry.llm import mixing, near_duplicates, neighbours, passages, repeated_text, token_files
+from basketry.llm import mixing, near_duplicates, neighbours, passages, quality_model, repeated_text, token_files
 
 SCHEMA = "doc_id long, text string, source string, ids string, kept string"
 
@@ -175,6 +175,13 @@ def test_neighbours_of_a_small_table_are_all_found(spark):
     assert {(r.query_id, r.vec_id) for r in got} == {(a, b) for a in range(21) for b in range(21) if a != b}
 
 
+def test_quality_model_takes_one_document_for_each_id(spark, monkeypatch):
+    monkeypatch.setattr(quality_model, "fit_trees", lambda x, y: (x.shape, y.tolist()))
+    docs = spark.createDataFrame([(1, f"text {k}") for k in range(50)] + [(2, "other"), (3, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, 1)], "doc_id long, quality int")
+    assert quality_model.fit(docs, labels) == ((3, len(quality_model.STATISTICS)), [1.0, 0.0, 1.0])
+
+
 def test_empty_tables(spark, docs):
     empty = docs.where("doc_id < 0")
     assert passages.drop_repeated_passages(empty).count() == 0
