@@ -13,7 +13,9 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import bpe, mixing, near_duplicates, neighbours, passages, quality_model, repeated_text, repetition, token_counts, token_files
+from basketry.llm import (
+    bpe, language_id, mixing, near_duplicates, neighbours, passages, phrases, quality_model, repeated_text, repetition, token_counts, token_files,
+)
 from basketry.session import work_path
 
 
@@ -106,3 +108,17 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents and the one of each that stays."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by a model of three quarters of the labelled ones."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = language_id.fit(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language_id.languages(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 best collocations of each language."""
+    return phrases.collocations(_table(spark, folder, "documents"))
