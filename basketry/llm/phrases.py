@@ -29,13 +29,14 @@ from basketry.session import materialize
 # Size of the table of frequent phrases that every task gets: 2**27 bits are 16 MB.
 TABLE_BITS = 1 << 27
 
-# Words whose stripes a task builds at a time (about 150 MB of arrays).
-CHUNK_WORDS = 1_500_000
+# Words whose stripes a task builds at a time (about 300 MB of arrays), and different
+# words that it counts at a time.
+CHUNK_WORDS = 5_000_000
+CHUNK_TERMS = 1_000_000
 
-# A prefix with this share of all words or more has its stripe dealt out in PARTS, by
-# next word.  There are at most as many such prefixes as the share's inverse.
-HOT_SHARE = 1e-4
-PARTS = 64
+# The stripe of a prefix with more than this share of all words is dealt out in parts of
+# about that share, by next word.  The share's inverse bounds the number of such prefixes.
+PART_SHARE = 1e-4
 
 UNKNOWN = "und"
 
@@ -49,12 +50,9 @@ def words_of(text: str) -> list[bytes]:
     return [word for word in text.encode().translate(_LOWER).replace(b"\n", b" \n ").split(b" ") if word]
 
 
-def _hash(word: bytes, language: int) -> int:
-    return xxhash.xxh3_64_intdigest(word, language)
-
-
 def _seed(language: str) -> int:
-    return xxhash.xxh3_64_intdigest(language)
+    """With this seed, xxh64 of a word is Spark's ``xxhash64(lang, word)``."""
+    return xxhash.xxh64_intdigest(language, 42)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,23 +62,16 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def sent(counts: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
         for language, counter in counts.items():
             counter.pop(b"\n", None)
-            seed, words = _seed(language), list(counter)
-            ids = np.array([_hash(word, seed) for word in words] + [seed], np.uint64).view(np.int64)
-            n = [*counter.values(), counter.total()]
-            yield pa.RecordBatch.from_pydict(
-                {"lang": [language] * len(n), "word": pa.array([*words, None], pa.binary()).cast(pa.string()), "id": ids, "n": pa.array(n, pa.int64())}
-            )
+            n = pa.array([*counter.values(), counter.total()], pa.int64())
+            yield pa.RecordBatch.from_pydict({"lang": [language] * len(n), "word": pa.array([*counter, None], pa.binary()).cast(pa.string()), "n": n})
 
     counts: dict[str, Counter] = {}
-    size = 0
     for batch in batches:
         for language, text in zip(batch["lang"].to_pylist(), batch["text"], strict=True):
-            words = words_of(text.as_py())
-            counts.setdefault(language, Counter()).update(words)
-            size += len(words)
-            if size >= CHUNK_WORDS:
+            counts.setdefault(language, Counter()).update(words_of(text.as_py()))
+            if sum(map(len, counts.values())) >= CHUNK_TERMS:
                 yield from sent(counts)
-                counts, size = {}, 0
+                counts = {}
     yield from sent(counts)
 
 
@@ -107,11 +98,12 @@ def phrase_ids(words: np.ndarray, length: int) -> np.ndarray:
     return total
 
 
-def stripes(words: np.ndarray, length: int, table: np.ndarray, hot: np.ndarray) -> pa.RecordBatch:
+def stripes(words: np.ndarray, length: int, table: np.ndarray, hot: np.ndarray, parts: np.ndarray) -> pa.RecordBatch:
     """The stripes of prefixes of ``length`` words in a sequence of word numbers.
 
     0 ends a phrase.  Counted are next words for which the prefix, and the words after
-    the prefix's first one, are in the bit ``table`` of frequent phrases.
+    the prefix's first one, are in the bit ``table`` of frequent phrases.  The stripes of
+    the prefixes ``hot``, in ascending order, come in so many ``parts``.
     """
     prefix = phrase_ids(words, length)
     place = prefix & np.uint64(len(table) * 8 - 1)
@@ -119,15 +111,18 @@ def stripes(words: np.ndarray, length: int, table: np.ndarray, hot: np.ndarray)
     for k in range(length):
         known &= words[k : k + len(known)] != 0
     at = np.flatnonzero(known[:-1] & known[1:])
+    del place, known  # the arrays of a chunk are large
     prefix, after = prefix[at], words[at + length]
-    order = np.lexsort((after, prefix))
-    at, prefix, after = at[order], prefix[order], after[order]
+    part = np.zeros(len(at), np.int32)
+    if len(hot):
+        place = np.minimum(np.searchsorted(hot, prefix), len(hot) - 1)
+        found = np.flatnonzero(hot[place] == prefix)
+        part[found] = after[found] % parts[place[found]]
+    order = np.lexsort((after, part, prefix))
+    at, prefix, after, part = at[order], prefix[order], after[order], part[order]
     new = _runs(prefix, after)
     n = np.diff(np.append(new, len(at)))
-    at, prefix, after = at[new], prefix[new], after[new]
-    part = np.where(np.isin(prefix, hot), after % np.uint64(PARTS), 0).astype(np.int32)
-    order = np.lexsort((part, prefix))
-    at, prefix, after, part, n = (column[order] for column in (at, prefix, after, part, n))
+    at, prefix, after, part = at[new], prefix[new], after[new], part[new]
     first = _runs(prefix, part)
     start = at[first]
     keys = np.stack([words[start + k] for k in range(length)], axis=1).ravel().view(np.int64)
@@ -184,24 +179,26 @@ def _bit_table(ids: DataFrame) -> np.ndarray:
 def _extend(docs: DataFrame, known: DataFrame, length: int, total: int, least: int) -> DataFrame:
     """The frequent phrases of ``length`` + 1 words, from the ``known`` ones of ``length``."""
     context = docs.sparkSession.sparkContext
-    hot = known.where(F.col("a") >= max(least, total * HOT_SHARE)).select("id").toArrow()["id"].to_numpy().view(np.uint64)
-    shared = context.broadcast((_bit_table(known), hot))
+    share = max(least, total * PART_SHARE)
+    hot = known.where(F.col("a") > share).select("id", F.ceil(F.col("a") / share).alias("parts")).toArrow()
+    hot, parts = (hot[name].to_numpy().view(np.uint64) for name in ("id", "parts"))
+    order = np.argsort(hot)
+    shared = context.broadcast((_bit_table(known), hot[order], parts[order]))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, frequent = shared.value
         held, size = [], 0
         for batch in batches:
             for language, text in zip(batch["lang"].to_pylist(), batch["text"], strict=True):
                 words = words_of(text.as_py())
-                ids = np.fromiter(map(xxhash.xxh3_64_intdigest, words, repeat(_seed(language))), np.uint64, len(words))
+                ids = np.fromiter(map(xxhash.xxh64_intdigest, words, repeat(_seed(language))), np.uint64, len(words))
                 ids[np.fromiter(map(b"\n".__eq__, words), bool, len(words))] = 0
                 held += [ids, np.zeros(1, np.uint64)]
                 size += len(words)
                 if size >= CHUNK_WORDS:
-                    yield stripes(np.concatenate(held), length, table, frequent)
+                    yield stripes(np.concatenate(held), length, *shared.value)
                     held, size = [], 0
         if held:
-            yield stripes(np.concatenate(held), length, table, frequent)
+            yield stripes(np.concatenate(held), length, *shared.value)
 
     built = docs.mapInArrow(build, _STRIPE)
     dealt = built.repartition("prefix", "part").sortWithinPartitions("prefix", "part")
@@ -239,8 +236,8 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000, part_of: int
     no phrases.  All rows are counted.
     """
     docs = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), F.col("text")).where("text <> ''")
-    counted = docs.mapInArrow(_count_words, "lang string, word string, id long, n long").groupBy("lang", "word", "id").agg(F.sum("n").alias("a"))
-    words = materialize(counted.where((F.col("a") >= least) | F.col("word").isNull()))
+    counted = docs.mapInArrow(_count_words, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("a"))
+    words = materialize(counted.where((F.col("a") >= least) | F.col("word").isNull()).withColumn("id", F.xxhash64("lang", "word")))
     totals = words.where("word is null").select("lang", F.col("a").alias("n"))
     words = words.where(F.col("word").isNotNull() & (F.col("a") >= least))
     total = totals.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]

@@ -89,7 +89,7 @@ def test_phrases_equal_plain_counting(spark, monkeypatch):
     docs = spark.createDataFrame(rows, "text string, lang string").withColumn("id", F.lit(1)).repartition(3)
     for chunk, share in ((1_500_000, 1e-4), (100, 1e-4), (100, 1.0)):
         monkeypatch.setattr(phrases, "CHUNK_WORDS", chunk)
-        monkeypatch.setattr(phrases, "HOT_SHARE", share)
+        monkeypatch.setattr(phrases, "PART_SHARE", share)
         got = phrases.collocations(docs, least=5, top=40)
         assert sorted(tuple(r) for r in got.collect()) == _plain_phrases(rows, 5, 40, 80)
     assert phrases.collocations(docs.limit(0)).count() == 0
