@@ -234,3 +234,10 @@ def aisle_reorder_rates(prior: DataFrame, products: DataFrame, aisles: DataFrame
 def value_counts(df: DataFrame, column: str) -> DataFrame:
     """Frequency of each value of one column (NULL included), most frequent first."""
     return df.groupBy(column).agg(F.count(F.lit(1)).alias("rows")).orderBy(F.col("rows").desc(), F.col(column).asc_nulls_last())
+
+
+def column_profile(df: DataFrame) -> DataFrame:
+    """One row per column: its type, the number of rows and that of non-NULL values."""
+    counts = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(c).alias(c) for c in df.columns])
+    rows = [F.struct(F.lit(c).alias("column_name"), F.lit(t).alias("column_type"), F.col("_rows").alias("row_count"), F.col(c).alias("filled_values")) for c, t in df.dtypes]
+    return counts.select(F.inline(F.array(*rows)))

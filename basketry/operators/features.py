@@ -139,20 +139,6 @@ def user_profile(orders: DataFrame, prior: DataFrame) -> DataFrame:
     )
 
 
-def product_features(lines: DataFrame) -> DataFrame:
-    """Popularity per product from history lines (see :func:`history_lines`).
-
-    The exact distinct-buyer count is planned by Spark as a two-level
-    aggregate keyed first by (product, user), so a product in a tenth of all
-    lines is spread over many tasks before its final count.
-    """
-    return lines.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("product_total_orders"),
-        F.avg("reordered").alias("product_reorder_rate"),
-        F.count_distinct("user_id").alias("product_unique_users"),
-    )
-
-
 def product_profile(orders: DataFrame, prior: DataFrame) -> DataFrame:
     """Product popularity over lines of prior orders, plus mean cart position."""
     lines = history_lines(orders, prior).where(F.col("eval_set") == "prior")

@@ -27,8 +27,8 @@ def next_order_lines(orders: DataFrame, train: DataFrame) -> DataFrame:
 def with_catalog(lines: DataFrame, products: DataFrame, departments: DataFrame | None = None, how: str = "left") -> DataFrame:
     """Adds integer aisle and department ids, and the department name.
 
-    Both dimension tables are broadcast after a size check, so the fact side
-    is never shuffled for this join.
+    The planner broadcasts dimension tables that it finds small, so that the
+    fact side is not shuffled for this join.
     """
     catalog = normalize_products(products).select("product_id", "aisle_id", "department_id")
     out = lines.join(catalog, "product_id", how)
@@ -54,11 +54,6 @@ def candidate_pairs(lines: DataFrame) -> DataFrame:
     return lines.select("user_id", "product_id").distinct()
 
 
-def train_pairs(orders: DataFrame, train: DataFrame) -> DataFrame:
-    """Distinct (user, product) pairs bought in the customers' train orders."""
-    return history_lines(orders, train).select("user_id", "product_id").distinct()
-
-
 def label_candidates(
     candidates: DataFrame, bought_next: DataFrame, orders: DataFrame | None = None, labelled_users_only: bool = False
 ) -> DataFrame:
@@ -103,16 +98,18 @@ def training_set_from_pairs(up_f: DataFrame, bought_next: DataFrame, user_f: Dat
     next basket, so the label, user-feature and pair-feature joins all run on
     ``user_id``: pair features arrive partitioned (or bucketed) by user and
     are never shuffled again.  A next basket is one order, so the per-user
-    set stays small even for a customer with a huge history.
+    set stays small even for a customer with a huge history, and it is dropped
+    before the rows are shuffled for the product features.
     """
-    joined = (
+    label = F.coalesce(F.array_contains("next_products", F.col("product_id")).cast("int"), F.lit(0))
+    labelled = (
         up_f.select("user_id", "product_id", *PAIR_FEATURES)
         .join(user_f.select("user_id", *USER_FEATURES), "user_id", "left")
         .join(next_baskets(bought_next), "user_id", "left")
-        .join(product_f.select("product_id", *PRODUCT_FEATURES), "product_id", "left")
+        .select("user_id", "product_id", label.alias("label"), *PAIR_FEATURES, *USER_FEATURES)
     )
-    label = F.coalesce(F.array_contains("next_products", F.col("product_id")).cast("int"), F.lit(0))
-    return joined.select("user_id", "product_id", label.alias("label"), *FEATURES)
+    joined = labelled.join(product_f.select("product_id", *PRODUCT_FEATURES), "product_id", "left")
+    return joined.select("user_id", "product_id", "label", *FEATURES)
 
 
 def next_basket_features(next_lines: DataFrame, user_f: DataFrame, product_f: DataFrame, up_f: DataFrame) -> DataFrame:

@@ -3,28 +3,30 @@
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators.cleaning import normalize_products
+from basketry.operators.explore import column_profile
 from basketry.plans.features import publish_feature_tables
 from basketry.plans.pipeline import FeaturePipeline
-from basketry.schemas import BATCH_SOURCES
-from basketry.session import DEFAULT_NAMESPACE, ensure_namespace, materialize, work_path
+from basketry.schemas import BATCH_SOURCES, SOURCE_SCHEMAS
+from basketry.session import DEFAULT_NAMESPACE, ensure_namespace, work_path
 from basketry.sources.tables import (
     Sources,
     copy_datasets,
     publish_table,
+    read_csv,
     read_table,
     row_counts,
     table_location,
 )
 from basketry.sources.tables import catalog_inventory as list_catalog
+from basketry.sources.versions import Versions
 
-# Namespace of the keyed feature stores read by the scoring stream.
-STORE_NAMESPACE = "basket_store"
-
+# Keys of the feature stores read by the scoring stream.
 STORE_KEYS = {
     "user_features": ("user_id",),
     "product_features": ("product_id",),
@@ -49,48 +51,45 @@ def ingest_source_tables(spark: SparkSession, base: str) -> DataFrame:
     return row_counts(written)
 
 
-def _key_guard(df: DataFrame, keys: tuple[str, ...], name: str) -> tuple[int, int]:
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"), F.count(F.lit(1)).alias("keys")
-    ).first()
-    rows, distinct = int(counts["rows"]), int(counts["keys"])
-    if rows != distinct:
-        raise ValueError(f"{name}: {rows - distinct} rows repeat a key; the store was left unchanged")
-    return rows, distinct
+def ingest_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Load headered CSV exports of the six source tables into catalog tables.
+
+    ``folder`` holds a file or folder ``<table>.csv`` for each.  Types are those of
+    :func:`ingest_source_tables`.  Returns, for each column of each loaded table, its type
+    and how many rows and values there are.
+    """
+    parts = []
+    for name in BATCH_SOURCES:
+        df = read_csv(spark, f"{folder.rstrip('/')}/{name}.csv", SOURCE_SCHEMAS[name])
+        loaded = read_table(spark, publish_table(normalize_products(df) if name == "products" else df, name))
+        parts.append(column_profile(loaded).select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def feature_store(spark: SparkSession) -> Versions:
+    """The user, product and pair features that the scoring stream reads."""
+    return Versions(spark, work_path(spark, "feature_store"))
 
 
-def publish_store(df: DataFrame, name: str, keys: tuple[str, ...], namespace: str = STORE_NAMESPACE) -> DataFrame:
-    """Fully refresh one keyed store, refusing to publish a repeated key.
+def publish_features(pipe: FeaturePipeline) -> str:
+    """Replaces the three feature stores at once and returns the new version's folder.
 
-    The new content is checkpointed and checked before anything is written,
-    so a failed check leaves the old store in place.  Rows are range
-    partitioned and sorted by key, so the Parquet row-group statistics let a
-    lookup by key skip most of the store.
+    A repeated key in any of them leaves all old stores in place.
     """
-    staged = materialize(df)
-    _key_guard(staged, keys, name)
-    ensure_namespace(df.sparkSession, namespace)
-    ordered = staged.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    return read_table(df.sparkSession, publish_table(ordered, name, namespace))
+    pipe = pipe.with_materialized_pairs()
+    frames = {"user_features": pipe.user_features, "product_features": pipe.product_features, "up_features": pipe.up_features}
+    return feature_store(pipe.src.spark).publish(frames, STORE_KEYS)
 
 
 def publish_feature_store(spark: SparkSession, base: str) -> DataFrame:
     """Replace the three keyed feature stores used by stream scoring."""
-    pipe = FeaturePipeline.at(spark, base)
-    frames = {"user_features": pipe.user_features, "product_features": pipe.product_features, "up_features": pipe.up_features}
+    version = publish_features(FeaturePipeline.at(spark, base))
     parts = []
-    for name, df in frames.items():
-        keys = STORE_KEYS[name]
-        store = publish_store(df, name, keys)
-        parts.append(
-            store.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(
-                F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("row_count"), F.count(F.lit(1)).alias("distinct_keys")
-            ).select(F.lit(name).alias("store_name"), "row_count", "distinct_keys")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    for name, keys in STORE_KEYS.items():
+        counted = feature_store(spark).read(name, version).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+        counted = counted.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("row_count"), F.count(F.lit(1)).alias("distinct_keys"))
+        parts.append(counted.select(F.lit(name).alias("store_name"), "row_count", "distinct_keys"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def copy_feature_datasets(spark: SparkSession, base: str) -> DataFrame:

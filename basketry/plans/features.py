@@ -434,8 +434,3 @@ SELECT user_id, rank::INTEGER AS rank, product_id, up_order_rate FROM (
                                up_last_order DESC NULLS LAST, product_id) AS rank
   FROM ({UP_FEATURES_SQL})) WHERE rank <= 3
 """
-
-
-def feature_columns_cast(df: DataFrame) -> DataFrame:
-    """Cast the feature columns of ``df`` to their declared types."""
-    return df.select(*[F.col(c).cast(FEATURE_TYPES[c]).alias(c) if c in FEATURE_TYPES else F.col(c) for c in df.columns])

@@ -2,15 +2,17 @@
 order topic, keeping each customer's latest predictions, and lookups.
 
 Stream jobs stage the order topic as a folder of files (at most 200 messages
-each) below a fresh run folder of the shared work area, run the checkpointed
-stream until it has read everything, and return what it wrote.  Against a
-broker the same code reads Kafka with ``read_topic_kafka``.
+each) below a run folder of the shared work area, run the checkpointed stream
+until it has read everything, and return what it wrote.  A job that is given a
+name for its run (``run``) finds its folder again and goes on where it stopped.
+Against a broker the same code reads Kafka with ``read_topic_kafka``.
 """
 
 from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +20,14 @@ from pyspark.sql import functions as F
 
 from basketry.functions.events import MESSAGE_KEYS, decode_messages, encode_event
 from basketry.operators import clock
+from basketry.plans.batch import feature_store, publish_features
 from basketry.plans.pipeline import FeaturePipeline
+from basketry.plans.training import reorder_model
 from basketry.schemas import FEATURES
-from basketry.session import materialize, work_path
-from basketry.sources.tables import Sources, read_table
+from basketry.session import work_path
+from basketry.sources.tables import Sources
 from basketry.sources.topic import publish_topic_files, read_topic_files
+from basketry.sources.versions import Versions
 from basketry.streaming import scoring as sc
 from basketry.streaming import serving
 
@@ -35,29 +40,33 @@ PAIR_COLUMNS = (
 )
 
 
-def run_folder(spark: SparkSession, base: str, job: str) -> str:
-    """A new folder for one run of a stream job below the shared work area."""
+def run_folder(spark: SparkSession, base: str, job: str, run: str | None = None) -> str:
+    """The folder of one run of a stream job below the shared work area: that of the
+    named run, or a new one."""
     tag = hashlib.md5(base.rstrip("/").encode()).hexdigest()[:12]
-    return work_path(spark, "runs", job, f"{tag}-{uuid.uuid4().hex[:12]}")
+    return work_path(spark, "runs", job, f"{tag}-{run or uuid.uuid4().hex[:12]}")
 
 
-def computed_snapshot(spark: SparkSession, base: str) -> sc.FeatureSnapshot:
-    """Feature tables computed from the batch tables and checkpointed once."""
-    pipe = FeaturePipeline.at(spark, base)
-    return sc.FeatureSnapshot(
-        users=materialize(pipe.user_features),
-        products=materialize(pipe.product_features),
-        pairs=materialize(pipe.up_features),
-    )
+def staged_topic(messages: DataFrame, folder: str) -> str:
+    """The messages as topic files below a run folder; a resumed run finds them there."""
+    topic = Versions(messages.sparkSession, f"{folder}/topic")
+    if not topic.committed():
+        files = topic.new_folder()
+        publish_topic_files(messages, files)
+        topic.commit(files)
+    return topic.committed()[0]
 
 
-def published_snapshot(spark: SparkSession) -> sc.FeatureSnapshot:
-    """The published feature tables of the catalog (see ``publish_feature_store``)."""
-    return sc.FeatureSnapshot(
-        users=read_table(spark, "user_features"),
-        products=read_table(spark, "product_features"),
-        pairs=read_table(spark, "up_features"),
-    )
+def published_snapshot(spark: SparkSession, version: str | None = None) -> sc.FeatureSnapshot:
+    """The published feature stores, all three of one version: the newest, if none is given."""
+    store = feature_store(spark)
+    version = version or store.committed()[-1]
+    return sc.FeatureSnapshot(*[store.read(name, version) for name in ("user_features", "product_features", "up_features")])
+
+
+def computed_snapshot(spark: SparkSession, base: str) -> sc.FeatureSnapshot:
+    """Publishes the features of the batch tables and returns that version of the stores."""
+    return published_snapshot(spark, publish_features(FeaturePipeline.at(spark, base)))
 
 
 # ---------------------------------------------------------------- replay
@@ -155,12 +164,11 @@ def run_decode_stream(spark: SparkSession, topic: str, sink: str, checkpoint: st
     query.awaitTermination()
 
 
-def decode_order_events(spark: SparkSession, base: str) -> DataFrame:
+def decode_order_events(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
     """Stream the topic through decoding into a checkpointed Parquet sink."""
-    run = run_folder(spark, base, "decode")
-    publish_topic_files(Sources(spark, base).order_stream, f"{run}/topic")
-    run_decode_stream(spark, f"{run}/topic", f"{run}/pairs", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/pairs").select(*PAIR_COLUMNS)
+    folder = run_folder(spark, base, "decode", run)
+    run_decode_stream(spark, staged_topic(Sources(spark, base).order_stream, folder), f"{folder}/pairs", f"{folder}/checkpoint")
+    return spark.read.parquet(f"{folder}/pairs").select(*PAIR_COLUMNS)
 
 
 def valid_pairs(spark: SparkSession, base: str) -> DataFrame:
@@ -187,20 +195,21 @@ def fixed_score_lists(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- scoring stream
 
 
+def run_stream(messages: DataFrame, features: sc.FeatureSnapshot, scorer: sc.Scorer, folder: str, handle: Callable = sc.score_batch) -> sc.PredictionStore:
+    """Run the scoring stream over the messages, from its checkpoint on, and return its store."""
+    store = sc.PredictionStore(f"{folder}/store")
+    topic = read_topic_files(messages.sparkSession, staged_topic(messages, folder))
+    sc.run_scoring(topic, features, scorer, store, f"{folder}/checkpoint", every=None, handle=handle).awaitTermination()
+    return store
+
+
 def run_fixed_score_stream(spark: SparkSession, base: str, until: datetime | None = None) -> sc.PredictionStore:
     """Run the scoring stream with the stand-in score over the whole topic
     (or the messages received up to ``until``) and return its store."""
-    run = run_folder(spark, base, "score")
     messages = Sources(spark, base).order_stream
     if until is not None:
         messages = messages.where(F.col("received_at") <= F.lit(until))
-    publish_topic_files(messages, f"{run}/topic")
-    store = sc.PredictionStore(f"{run}/store")
-    query = sc.run_scoring(
-        read_topic_files(spark, f"{run}/topic"), computed_snapshot(spark, base), sc.fixed_score, store, f"{run}/checkpoint", every=None
-    )
-    query.awaitTermination()
-    return store
+    return run_stream(messages, computed_snapshot(spark, base), sc.fixed_score, run_folder(spark, base, "score"))
 
 
 def latest_predictions_fixed_score(spark: SparkSession, base: str) -> DataFrame:
@@ -248,17 +257,62 @@ def serve_prediction_lookup(spark: SparkSession, base: str) -> DataFrame:
     return serving.lookup_predictions(Sources(spark, base).requests, fixed_score_lists(spark, base))
 
 
-def score_order_stream(spark: SparkSession, base: str) -> DataFrame:
+def run_model_stream(spark: SparkSession, base: str, run: str | None = None) -> sc.PredictionStore:
+    """Run the scoring stream with the reorder model over the whole topic; its store."""
+    features, scorer = computed_snapshot(spark, base), sc.model_scorer(reorder_model(spark, base))
+    return run_stream(Sources(spark, base).order_stream, features, scorer, run_folder(spark, base, "score-model", run))
+
+
+def score_order_stream(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
     """Score the topic with the trained reorder model; latest list per user."""
-    from basketry.plans.training import reorder_model
+    return sc.live_lists(run_model_stream(spark, base, run), spark)
+
 
+def score_stream_from_store(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
+    """Score every ordered product of the topic from the published stores alone, and log
+    which stores knew its customer, product and pair.
+
+    The log tells how much of the traffic the model scores on defaults only.
+    """
     model = reorder_model(spark, base)
-    run = run_folder(spark, base, "score-model")
-    publish_topic_files(Sources(spark, base).order_stream, f"{run}/topic")
-    store = sc.PredictionStore(f"{run}/store")
-    query = sc.run_scoring(
-        read_topic_files(spark, f"{run}/topic"), computed_snapshot(spark, base), sc.model_scorer(model), store,
-        f"{run}/checkpoint", every=None,
-    )
-    query.awaitTermination()
-    return sc.live_lists(store, spark)
+    publish_features(FeaturePipeline.at(spark, base))
+    folder = run_folder(spark, base, "score-log", run)
+    store = run_stream(Sources(spark, base).order_stream, published_snapshot(spark), sc.model_scorer(model), folder, sc.log_batch)
+    return store.read(spark, "scored").drop("batch_id")
+
+
+def stream_batch_equivalence(spark: SparkSession, base: str) -> DataFrame:
+    """Each user's prediction list in the scoring stream's store beside the list computed
+    from the whole topic at once, and whether they are equal."""
+    streamed = score_order_stream(spark, base)
+    enriched = sc.enrich_pairs(valid_pairs(spark, base), published_snapshot(spark), pushdown=False)
+    batch = sc.latest_lists(sc.event_lists(sc.model_scorer(reorder_model(spark, base))(enriched)))
+    return sc.compare_lists(streamed, batch)
+
+
+def speed_layer_hourly(spark: SparkSession, base: str) -> DataFrame:
+    """Messages, valid pairs, ordering customers, lookups and their hit rate by clock hour."""
+    src = Sources(spark, base)
+    pairs = valid_pairs(spark, base)
+    lists = sc.event_lists(pairs.withColumn("reorder_probability", F.lit(None)))
+    return serving.hourly_figures(src.order_stream, pairs, serving.lookup_predictions(src.requests, lists).join(src.requests.select("request_id", "requested_at"), "request_id"))
+
+
+SPEED_LAYER_HOURLY_SQL = """
+WITH pairs AS (
+  SELECT event_partition, event_offset, received_at, (body ->> 'user_id')::BIGINT AS user_id, unnest((body -> 'products')::BIGINT[]) AS product_id
+  FROM (SELECT *, CASE WHEN json_valid(value) THEN value::JSON END AS body FROM order_stream) WHERE json_type(body) = 'OBJECT'),
+valid AS (SELECT * FROM pairs WHERE user_id IS NOT NULL AND product_id IS NOT NULL),
+answers AS (
+  SELECT r.request_id, r.requested_at, count(v.user_id) > 0 AS hit
+  FROM prediction_requests r LEFT JOIN valid v
+    ON v.user_id = r.user_id AND v.received_at <= r.requested_at AND r.requested_at < v.received_at + INTERVAL 1 HOUR
+  GROUP BY ALL),
+parts AS (
+  SELECT date_trunc('hour', received_at) AS h, count(*) AS m, 0 AS p, 0 AS u, 0 AS l, 0 AS x FROM order_stream GROUP BY 1
+  UNION ALL SELECT date_trunc('hour', received_at), 0, count(*), count(DISTINCT user_id), 0, 0 FROM valid GROUP BY 1
+  UNION ALL SELECT date_trunc('hour', requested_at), 0, 0, 0, count(*), count(*) FILTER (hit) FROM answers GROUP BY 1)
+SELECT h AS hour_start, sum(m)::BIGINT AS messages, sum(p)::BIGINT AS valid_pairs, sum(u)::BIGINT AS ordering_users,
+       sum(l)::BIGINT AS lookups, sum(x)::BIGINT AS hits, sum(x) / nullif(sum(l), 0) AS hit_rate
+FROM parts GROUP BY 1
+"""

@@ -31,7 +31,8 @@ from basketry.plans.features import (
 from basketry.plans.pipeline import FeaturePipeline
 from basketry.schemas import FEATURE_TYPES, FEATURES
 from basketry.session import materialize, work_path
-from basketry.sources.tables import Sources, read_parquet, write_parquet
+from basketry.sources.tables import Sources, read_parquet, source_path, write_parquet
+from basketry.sources.versions import Versions, fingerprint
 
 log = logging.getLogger(__name__)
 
@@ -456,7 +457,7 @@ def compare_models(spark: SparkSession, base: str) -> DataFrame:
     parts = []
     for spec in specs:
         model, seconds = mdl.timed_fit(spec, train)
-        parts.append(_quality(mdl.predict(model, test), spec.name, seconds))
+        parts.append(_quality(materialize(mdl.predict(model, test)), spec.name, seconds))
     return mdl.union_all(parts)
 
 
@@ -482,17 +483,29 @@ def feature_ablation(spark: SparkSession, base: str) -> DataFrame:
     sets += [(f"only_{f}", [f]) for f in ABLATED]
     parts = []
     for name, cols in sets:
-        scored = mdl.predict(mdl.fit(mdl.LOGISTIC, train, cols), test)
+        scored = materialize(mdl.predict(mdl.fit(mdl.LOGISTIC, train, cols), test))
         acc = met.classification_metrics(scored).select("accuracy")
         auc = met.roc_auc_frame(scored, "probability").scalar()
         parts.append(acc.select(F.lit(name).alias("feature_set"), F.lit(len(cols)).alias("n_features"), "accuracy", auc.alias("auc")))
     return mdl.union_all(parts)
 
 
-def model_path(spark: SparkSession, base: str) -> str:
-    """Where the reorder model trained on the tables below ``base`` is kept."""
-    tag = hashlib.md5(base.rstrip("/").encode()).hexdigest()[:12]
-    return work_path(spark, "models", f"reorder_gbt_{tag}")
+def reorder_models(spark: SparkSession, base: str) -> Versions:
+    """The reorder models trained on the tables below ``base`` as they are now.
+
+    A changed table has no model yet, so an old one never scores with new features.
+    """
+    tables = [source_path(base, name) for name in ("shop_orders", "order_products_prior", "order_products_train", "products")]
+    return Versions(spark, work_path(spark, "models", f"reorder_gbt_{fingerprint(spark, *tables)}"))
+
+
+def save_reorder_model(spark: SparkSession, base: str, model) -> str:
+    """Save a fitted model for the stream, which sees it only once it is complete."""
+    models = reorder_models(spark, base)
+    path = models.new_folder()
+    mdl.save_model(model, path)
+    models.commit(path)
+    return path
 
 
 def train_reorder_model(spark: SparkSession, base: str) -> DataFrame:
@@ -500,8 +513,8 @@ def train_reorder_model(spark: SparkSession, base: str) -> DataFrame:
     accuracy, F1 and ROC AUC, and save the model for the stream."""
     train, test = split_sets(spark, base)
     model = mdl.fit(mdl.GBT, train)
-    mdl.save_model(model, model_path(spark, base))
-    scored = mdl.predict(model, test)
+    save_reorder_model(spark, base, model)
+    scored = materialize(mdl.predict(model, test))
     quality = _quality(scored, "gbt", 0.0).first()
     log.info("reorder model: accuracy %.4f, f1 %.4f, auc %.4f", quality["accuracy"], quality["f1_1"], quality["auc"])
     return scored
@@ -509,20 +522,17 @@ def train_reorder_model(spark: SparkSession, base: str) -> DataFrame:
 
 def reorder_model(spark: SparkSession, base: str):
     """The saved reorder model for ``base``; trains and saves one if absent."""
-    try:
-        return mdl.load_model(model_path(spark, base))
-    except Exception:
+    models = reorder_models(spark, base)
+    if not models.committed():
         train_reorder_model(spark, base)
-        return mdl.load_model(model_path(spark, base))
+    return mdl.load_model(models.committed()[-1])
 
 
 def model_round_trip(spark: SparkSession, base: str) -> DataFrame:
     """Scores of the fitted model beside those of its saved and reloaded copy."""
     train, test = split_sets(spark, base)
     model = mdl.fit(mdl.GBT, train)
-    path = model_path(spark, base)
-    mdl.save_model(model, path)
-    reloaded = mdl.load_model(path)
+    reloaded = mdl.load_model(save_reorder_model(spark, base, model))
     before = mdl.predict(model, test).select("user_id", "product_id", F.col("probability").alias("probability_before"))
     after = mdl.predict(reloaded, test).select("user_id", "product_id", F.col("probability").alias("probability_after"))
     return before.join(after, ["user_id", "product_id"], "inner")

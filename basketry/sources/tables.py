@@ -30,6 +30,12 @@ class Sources:
     spark: SparkSession
     base: str
 
+    def replaced(self, **tables: DataFrame) -> Sources:
+        """The same sources with other rows for some tables, by property name."""
+        other = Sources(self.spark, self.base)
+        other.__dict__.update(tables)
+        return other
+
     def table(self, name: str) -> DataFrame:
         return read_source(self.spark, self.base, name)
 
@@ -72,9 +78,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     Quotes inside quoted fields are doubled in these exports, so the escape
     character is the quote itself; with Spark's default backslash escape a
     name such as ``"Scissors 5"", Blunt"`` would shift the later columns.
-    Without a schema the types are inferred (an extra pass over the file).
+    Quoted fields may hold line breaks, so one task reads a whole file: large
+    tables should come as a folder of files.  An empty field is NULL, and ``""``
+    is empty text.  Without a schema the types are inferred (an extra pass).
     """
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", False)
+    # The null value is a text that no export holds: with an empty one, "" would be NULL too.
+    reader = spark.read.options(header=True, escape='"', multiLine=True, lineSep="\n", nullValue="\x00", emptyValue="")
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
 
@@ -126,11 +135,24 @@ def publish_table(
     namespace_root, short = _namespace_location(spark, qualified), qualified.rpartition(".")[2]
     staged = f"{qualified}_{version}"
     writer.option("path", f"{namespace_root}/{short}/{version}").saveAsTable(staged)
-    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    spark.sql(f"ALTER TABLE {staged} RENAME TO {qualified}")
+    if spark.catalog.tableExists(qualified) and not partition_by and _layout(spark, qualified) == _layout(spark, staged):
+        # One change of the catalog: at no time is there no table.
+        spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{table_location(spark, staged)}'")
+        spark.sql(f"DROP TABLE {staged}")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        spark.sql(f"ALTER TABLE {staged} RENAME TO {qualified}")
     return qualified
 
 
+def _layout(spark: SparkSession, qualified: str) -> list[tuple]:
+    """Columns, partitions and buckets of a table."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect()
+    names = [r["col_name"] for r in rows]
+    end = names.index("# Detailed Table Information")
+    return [tuple(r) for r in rows[:end]] + [tuple(r) for r in rows[end:] if r["col_name"] in ("Num Buckets", "Bucket Columns", "Sort Columns")]
+
+
 def _namespace_location(spark: SparkSession, qualified: str) -> str:
     return spark.catalog.getDatabase(qualified.rpartition(".")[0]).locationUri.rstrip("/")
 

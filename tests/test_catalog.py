@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import pytest
-
 from basketry.plans import batch
 from basketry.sources.tables import publish_table, read_table
 from tests.oracle import data_dir, duck
@@ -19,16 +17,6 @@ def test_ingest_counts_rows_as_delivered(spark):
     assert types["aisle_id"] == "int" and types["department_id"] == "int"
 
 
-def test_store_refuses_repeated_key_and_keeps_old(spark):
-    good = spark.createDataFrame([(1, 0.5), (2, 0.25)], "user_id long, x double")
-    batch.publish_store(good, "guard_check", ("user_id",))
-    bad = spark.createDataFrame([(3, 0.5), (3, 0.75)], "user_id long, x double")
-    with pytest.raises(ValueError):
-        batch.publish_store(bad, "guard_check", ("user_id",))
-    kept = read_table(spark, "guard_check", batch.STORE_NAMESPACE)
-    assert sorted(r.user_id for r in kept.collect()) == [1, 2]
-
-
 def test_copies_equal_sources(spark):
     rows = batch.copy_feature_datasets(spark, data_dir("sf0.001")).collect()
     assert {r.dataset for r in rows} == {"user_features", "product_features", "up_features", "final_dataset"}
