@@ -6,13 +6,13 @@ token boundary is the start of the full encoding.  So every prefix of a piece
 has exactly one encoding, and a token ``t`` can follow a token ``p`` exactly
 when merging the bytes of ``p + t`` gives ``[p, t]`` again.
 
-A state is the set of encodings that are still open: for each boundary from
-which some token can still grow, the position in the token trie and the tokens
-that are not yet certain.  States and transitions are made on first use and
-kept.  A token is emitted as soon as all open encodings agree on it, which is
-after a lookahead of at most the longest token.  Rare pieces would fill memory
-with states that nothing meets again, so once the table is full a piece that
-leaves it is searched depth first under the same rule.
+A state is the set of token boundaries that are still open, because a token may yet
+grow from them: for each one the position in the token trie and the token before it.
+A transition's output is the last token of the encoding that ends at its byte, and
+these outputs lead back from any certain boundary to the start.  A boundary is certain
+once the encodings of all open ones go through it, which takes a lookahead of a few
+tokens.  States and transitions are made on first use; when the table is full it is
+started anew.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import base64
 import codecs
 import functools
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from itertools import chain
 
 import numpy as np
@@ -33,10 +33,13 @@ from pyspark.sql import functions as F
 # How the published rank files split a text into pieces before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Entries that a worker keeps: states made, token pairs judged, words encoded.
-MAX_STATES = 20_000
-MAX_PAIRS = 600_000
-MAX_WORDS = 250_000
+# What a worker keeps, about 50 MB each: states with their transitions, and bytes of
+# encoded words.
+MAX_STATES = 150_000
+MAX_WORD_BYTES = 50_000_000
+
+# Bytes of a very long piece after which its certain tokens are emitted.
+BLOCK = 1024
 
 # White space that touches white space or an end of the text: only then does
 # the split of one word depend on its neighbours.
@@ -55,7 +58,6 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self._longest = max(map(len, ranks))
         self._child: dict[int, int] = {}
         self._ends = [-1]
         for token, rank in ranks.items():
@@ -65,139 +67,155 @@ class Transducer:
                 node = self._child.get(edge) or self._grow(edge)
             self._ends[node] = rank
         self._inner = {edge >> 8 for edge in self._child}
-        self._follows: dict[int, bool] = {}
-        start = ((0, (-1,)),)
-        self._states = [start]
-        self._ids = {start: 0}
-        self._final: list[tuple[int, ...]] = [()]
-        self._steps: dict[int, tuple[int, tuple[int, ...]]] = {}
+        self._edge: dict[int, tuple] = {}
+        self._depth = [0] * len(self._ends)
+        for edge, node in self._child.items():  # parents come before their children
+            self._depth[node] = self._depth[edge >> 8] + 1
+        self._restart()
+
+    def _restart(self) -> None:
+        start = ((0, -1),)
+        self._states, self._ids = [start], {start: 0}
+        self._steps: dict[int, int] = {}
 
     def _grow(self, edge: int) -> int:
         self._ends.append(-1)
         self._child[edge] = len(self._ends) - 1
         return len(self._ends) - 1
 
-    def merge(self, piece: bytes) -> list[int]:
-        """The tokens of a short piece by repeated merging of the lowest rank."""
-        rank, none = self.ranks.get, 1 << 60
-        parts = [piece[i : i + 1] for i in range(len(piece))]
-        pairs = [rank(piece[i : i + 2], none) for i in range(len(piece) - 1)]
-        while pairs and (lowest := min(pairs)) < none:
-            at = pairs.index(lowest)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-            del pairs[at]
-            if at < len(pairs):
-                pairs[at] = rank(parts[at] + parts[at + 1], none)
-            if at:
-                pairs[at - 1] = rank(parts[at - 1] + parts[at], none)
-        return [self.ranks[part] for part in parts]
+    def _edges(self, token: int) -> tuple[list, list] | None:
+        """How a token grows from single bytes at its left and at its right edge: each part
+        with the rank of the merge that ends it.  None if merging its bytes gives others."""
+        known = self._edge.get(token)
+        if known is None:
+            piece, rank, none = self.tokens[token], self.ranks.get, 1 << 60
+            parts = [piece[i : i + 1] for i in range(len(piece))]
+            pairs = [rank(piece[i : i + 2], none) for i in range(len(piece) - 1)]
+            left, right = [], []
+            while pairs and (lowest := min(pairs)) < none:
+                at = pairs.index(lowest)
+                if at == 0:
+                    left.append((parts[0], lowest))
+                if at == len(pairs) - 1:
+                    right.append((parts[-1], lowest))
+                parts[at : at + 2] = [parts[at] + parts[at + 1]]
+                del pairs[at]
+                if at < len(pairs):
+                    pairs[at] = rank(parts[at] + parts[at + 1], none)
+                if at:
+                    pairs[at - 1] = rank(parts[at - 1] + parts[at], none)
+            known = ([*left, (piece, none)], [*right, (piece, none)]) if len(parts) == 1 else ()
+            self._edge[token] = known
+        return known or None
 
     def _can_follow(self, before: int, token: int) -> bool:
-        key = before << 32 | token
-        known = self._follows.get(key)
-        if known is None:
-            pair = [token] if before < 0 else [before, token]
-            known = self.merge(b"".join(self.tokens[t] for t in pair)) == pair
-            if len(self._follows) >= MAX_PAIRS:
-                self._follows.clear()
-            self._follows[key] = known
-        return known
-
-    def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        """Makes the transition of a state on a byte: next state, tokens emitted."""
-        reached, ended = [], None
-        for node, path in self._states[state]:
+        """Whether no merge crosses the border of two tokens while both grow.
+
+        Merges go by rank, equal ones from the left: a merge across the border comes
+        after an equal one in the left token and before one in the right token.
+        """
+        if not (edges := self._edges(token)):
+            return False
+        if before < 0:
+            return True
+        lefts, rights, rank = self._edge[before][1], edges[0], self.ranks.get
+        i = j = 0
+        while True:
+            (left, left_ends), (right, right_ends) = lefts[i], rights[j]
+            across = rank(left + right)
+            if across is not None and across < left_ends and across <= right_ends:
+                return False
+            if left_ends <= right_ends:
+                i += 1
+                if i == len(lefts):
+                    return True
+            else:
+                j += 1
+
+    def _step(self, state: int, byte: int) -> int:
+        """Makes the transition of a state on a byte: next state and output in one number."""
+        reached, last = [], -1
+        for node, before in self._states[state]:
             node = self._child.get(node << 8 | byte, 0)
             if not node:
                 continue
             token = self._ends[node]
-            if ended is None and token >= 0 and self._can_follow(path[-1], token):
-                ended = (0, (*path, token))
+            if last < 0 and token >= 0 and self._can_follow(before, token):
+                last = token
             if node in self._inner:
-                reached.append((node, path))
-        if ended is None:
+                reached.append((node, before))
+        if last < 0:
             raise ValueError(f"no token of the vocabulary covers byte {byte}")
-        reached.append(ended)
-        agreed = 0
-        for column in zip(*(path for _, path in reached), strict=False):
-            if len(set(column)) > 1:
-                break
-            agreed += 1
-        emitted = ended[1][1:agreed]
-        key = tuple((node, path[agreed - 1 :]) for node, path in reached)
-        if key not in self._ids:
-            self._ids[key] = len(self._states)
+        key = (*reached, (0, last))
+        number = self._ids.setdefault(key, len(self._states))
+        if number == len(self._states):
             self._states.append(key)
-            self._final.append(key[-1][1][1:])
-        self._steps[state << 8 | byte] = step = (self._ids[key], emitted)
+        self._steps[state << 8 | byte] = step = number << 32 | last
         return step
 
+    def _path(self, outputs: list[int], end: int) -> list[int]:
+        """The tokens up to a boundary, from its last one back."""
+        found, size = [], self.tokens
+        while end:
+            token = outputs[end - 1]
+            found.append(token)
+            end -= len(size[token])
+        return found[::-1]
+
+    def _certain(self, outputs: list[int], state: int) -> int:
+        """The last boundary that all open encodings go through."""
+        ends = {len(outputs) - self._depth[node] for node, _ in self._states[state]}
+        while len(ends) > 1:
+            last = max(ends)
+            ends.remove(last)
+            ends.add(last - len(self.tokens[outputs[last - 1]]))
+        return ends.pop()
+
     def encode(self, piece: bytes) -> tuple[int, ...]:
         whole = self.ranks.get(piece)
         if whole is not None:
             return (whole,)
-        state, found, steps = 0, [], self._steps
-        for byte in piece:
-            step = steps.get(state << 8 | byte)
-            if step is None:
-                if len(self._states) >= MAX_STATES:
-                    return self._search(piece)
-                step = self._step(state, byte)
-            state, emitted = step
-            if emitted:
-                found += emitted
-        found += self._final[state]
-        return tuple(found)
-
-    def _search(self, piece: bytes) -> tuple[int, ...]:
-        """As encode, without making states: tries the longest tokens first.
-
-        A prefix has one encoding, so a boundary from which nothing goes on is
-        never tried twice.
-        """
-        rank, follows, size = self.ranks.get, self._follows.get, len(piece)
-        found, starts, dead = [], [], set()
-        at, before = 0, -1
-        while at < size:
-            for end in range(min(size, at + self._longest), at, -1):
-                token = rank(piece[at:end])
-                if token is None or end in dead:
-                    continue
-                known = follows(before << 32 | token)
-                if self._can_follow(before, token) if known is None else known:
-                    found.append(token)
-                    starts.append(at)
-                    at, before = end, token
-                    break
-            else:
-                if not found:
-                    raise ValueError("the vocabulary does not cover every byte")
-                dead.add(at)
-                found.pop()
-                at, before = starts.pop(), found[-1] if found else -1
-        return tuple(found)
+        if len(self._states) >= MAX_STATES:
+            self._restart()
+        state, found, outputs, steps = 0, [], [], self._steps
+        for begin in range(0, len(piece), BLOCK):
+            if begin:
+                settled = self._certain(outputs, state)
+                found += self._path(outputs, settled)
+                del outputs[:settled]
+            for byte in piece[begin : begin + BLOCK]:
+                step = steps.get(state << 8 | byte)
+                if step is None:
+                    step = self._step(state, byte)
+                state = step >> 32
+                outputs.append(step & 0xFFFFFFFF)
+        return (*found, *self._path(outputs, len(outputs)))
 
 
 class Codec:
-    """Encodes and decodes whole texts with one vocabulary and split pattern."""
+    """Encodes whole texts with one vocabulary and split pattern."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self._transducer = Transducer(ranks)
         self._split = regex.compile(pattern).findall
-        self._bytes = self._transducer.tokens
         self._by_word = pattern == SPLIT_PATTERN
-        self._known: dict[str, tuple[int, ...]] = {}  # by piece
         self._words: dict[str, tuple[int, ...]] = {}
+        self._size = 0
 
     def _pieces(self, text: str) -> list[int]:
-        known, found = self._known, []
-        for piece in self._split(text):
-            ids = known.get(piece)
-            if ids is None:
-                if len(known) >= MAX_WORDS:
-                    known.clear()
-                known[piece] = ids = self._transducer.encode(piece.encode())
-            found += ids
+        encode = self._transducer.encode
+        return list(chain.from_iterable(encode(piece.encode()) for piece in self._split(text)))
+
+    def _look_up(self, words: list[str]) -> list[int]:
+        """The ids of words with a space before them; each is encoded once."""
+        known = self._words
+        for word in set(words).difference(known):
+            known[word] = ids = tuple(self._pieces(word if word[:1] == "\n" else " " + word))
+            self._size += 200 + len(word) + 8 * len(ids)
+        found = list(chain.from_iterable(map(known.__getitem__, words)))
+        if self._size > MAX_WORD_BYTES:
+            known.clear()
+            self._size = 0
         return found
 
     def encode(self, text: str) -> list[int]:
@@ -210,27 +228,19 @@ class Codec:
             return []
         if not self._by_word or _TOUCHING_SPACE.search(text):
             return self._pieces(text)
-        known = self._words
         first, *words = text.replace("\n", " \n").split(" ")
-        new = [word for word in set(words) if word not in known]
-        if len(known) + len(new) > MAX_WORDS:
-            known.clear()
-            new = list(set(words))
-        for word in new:
-            known[word] = tuple(self._pieces(word if word[0] == "\n" else " " + word))
-        return self._pieces(first) + list(chain.from_iterable(map(known.__getitem__, words)))
+        return self._pieces(first) + self._look_up(words)
 
-    def decode(self, ids: list[int], chunk: int = 4096) -> str:
-        """The text of token ids, decoded chunk by chunk.
 
-        A character may be spread over tokens and chunks: the incremental
-        decoder keeps the state of an unfinished one.  Bytes that are not UTF-8
-        become U+FFFD.
-        """
-        stream = codecs.getincrementaldecoder("utf-8")("replace")
-        token = self._bytes.__getitem__
-        parts = [stream.decode(b"".join(map(token, ids[i : i + chunk]))) for i in range(0, len(ids), chunk)]
-        return "".join([*parts, stream.decode(b"", final=True)])
+def decode(tokens: Mapping[int, bytes], ids: list[int], chunk: int = 4096) -> str:
+    """The text of token ids, decoded chunk by chunk.
+
+    A character may be spread over tokens and chunks: the incremental decoder
+    keeps the state of an unfinished one.  Bytes that are not UTF-8 become U+FFFD.
+    """
+    stream = codecs.getincrementaldecoder("utf-8")("replace")
+    parts = [stream.decode(b"".join(map(tokens.__getitem__, ids[i : i + chunk]))) for i in range(0, len(ids), chunk)]
+    return "".join([*parts, stream.decode(b"", final=True)])
 
 
 @functools.lru_cache(maxsize=1)
@@ -238,6 +248,11 @@ def _codec(path: str, pattern: str) -> Codec:
     return Codec(read_ranks(path), pattern)
 
 
+@functools.lru_cache(maxsize=1)
+def _tokens(path: str) -> dict[int, bytes]:
+    return {rank: token for token, rank in read_ranks(path).items()}
+
+
 def token_ids(text: str | Column, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Column:
     """Column expression: the token ids of a text; a null text counts as empty."""
 
@@ -256,12 +271,12 @@ def decoded_text(ids: str | Column, ranks_path: str) -> Column:
     """Column expression: the text of token ids; null ids give an empty text."""
 
     @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _codec(ranks_path, SPLIT_PATTERN)
+    def text_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokens = _tokens(ranks_path)
         for lists in batches:
-            yield pa.array([codec.decode(row.as_py() or []) for row in lists], pa.string())
+            yield pa.array([decode(tokens, row.as_py() or []) for row in lists], pa.string())
 
-    return decode(F.col(ids) if isinstance(ids, str) else ids)
+    return text_of(F.col(ids) if isinstance(ids, str) else ids)
 
 
 def encode_documents(docs: DataFrame, ranks_path: str, text: str = "text", out: str = "ids") -> DataFrame:

@@ -22,7 +22,7 @@ def _texts(seed: int, count: int = 300) -> list[str]:
     return ODD + ["".join(rng.choices(alphabet, k=rng.randint(1, 30))) for _ in range(count)]
 
 
-@pytest.mark.parametrize("states", [0, 20_000])
+@pytest.mark.parametrize("states", [1, 50, 100_000])
 def test_bpe_equals_tiktoken_and_decodes(states, monkeypatch):
     import tiktoken
 
@@ -33,7 +33,7 @@ def test_bpe_equals_tiktoken_and_decodes(states, monkeypatch):
     for text in _texts(1):
         ids = codec.encode(text)
         assert ids == expected.encode_ordinary(text)
-        assert codec.decode(ids, chunk=3) == text
+        assert bpe.decode({rank: token for token, rank in ranks.items()}, ids, chunk=3) == text
 
 
 def test_token_counts_equal_unigram_model():
