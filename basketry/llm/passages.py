@@ -6,7 +6,9 @@ documents settles what it can by itself: of equal windows in its own documents
 only those of the smallest doc_id need an answer from elsewhere.  So a passage in
 a third of all documents sends one document's windows per task, not all.
 
-Windows travel as arrays, dealt out by hash, about eleven bytes for each.
+Windows travel as arrays, about nine bytes for each.  They are dealt out by the
+smallest hash of a few words in them: equal windows have it in common, and so do most
+neighbours, so a repeated passage goes to a few tasks and not to all.
 """
 
 from __future__ import annotations
@@ -25,6 +27,9 @@ from basketry.llm.repetition import _covered, window_hashes, word_hashes
 # Words whose windows a task holds at a time (about 100 MB of arrays).
 CHUNK_WORDS = 1_500_000
 
+# Words whose smallest hash in a window decides where it goes.
+DEALT_WORDS = 5
+
 _SENT = pa.schema([("bucket", pa.int32()), ("ids", pa.binary()), ("counts", pa.binary()), ("starts", pa.binary()), ("hashes", pa.binary())])
 _FOUND = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("starts", pa.binary())])
 
@@ -64,18 +69,30 @@ def _received(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return ids, np.repeat(np.arange(len(ids)), counts), start - np.repeat(before, counts)
 
 
+def smallest_inside(words: np.ndarray, n: int) -> np.ndarray:
+    """For each window of n words the smallest hash of DEALT_WORDS words in it."""
+    short = min(DEALT_WORDS, n)
+    hashes = window_hashes(words, short)
+    size = len(words) - n + 1
+    least = hashes[:size].copy()
+    for k in range(1, n - short + 1):
+        np.minimum(least, hashes[k : k + size], out=least)
+    return least
+
+
 def _chunk(ids: list[tuple[int, int]], hashes: list[np.ndarray], number: int, buckets: int) -> Iterator[tuple]:
-    """The rows that a chunk of documents sends.  Repeats settled here need no common
+    """The rows that a chunk of documents sends; ``hashes`` has two rows for each, of the
+    windows and of the smallest hashes inside.  Repeats settled here need no common
     bucket: ``number`` deals them out, so that chunks with one text don't meet."""
     keys = np.array(ids, np.int64).reshape(-1, 2)
     order = np.lexsort((keys[:, 1], keys[:, 0]))
     keys, hashes = keys[order], [hashes[k] for k in order]
-    size = [len(h) for h in hashes]
+    size = [h.shape[1] for h in hashes]
     if not sum(size):
         return
     doc = np.repeat(np.arange(len(size)), size)
     start = np.concatenate([np.arange(n) for n in size])
-    window = np.concatenate(hashes)
+    window, inside = np.concatenate(hashes, axis=1)
     order = np.argsort(window, kind="stable")
     first = _runs(window[order])
     owner = keys[doc[order], 0]
@@ -85,7 +102,7 @@ def _chunk(ids: list[tuple[int, int]], hashes: list[np.ndarray], number: int, bu
     if repeated.any():
         yield _send(number % buckets, keys, doc[repeated], start[repeated], None)
     rest = np.flatnonzero(~repeated)
-    bucket = (window[rest] >> np.uint64(32)) % np.uint64(buckets)
+    bucket = (inside[rest] * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(buckets)
     order = np.argsort(bucket, kind="stable")
     edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
     for k in range(buckets):
@@ -107,10 +124,11 @@ def repeated_windows(docs: DataFrame, words: int, buckets: int) -> DataFrame:
         number = TaskContext.get().partitionId()
         for batch in batches:
             for doc_id, text_hash, text in zip(*(c for c in batch.columns), strict=True):
-                found = window_hashes(word_hashes(text.as_py().encode().split()), words)
+                single = word_hashes(text.as_py().encode().split())
+                found = window_hashes(single, words)
                 if len(found):
                     ids.append((doc_id.as_py(), text_hash.as_py()))
-                    hashes.append(found)
+                    hashes.append(np.stack([found, smallest_inside(single, words)]))
                     held += len(found)
                 if held >= CHUNK_WORDS:
                     yield from (_rows(_SENT, [row]) for row in _chunk(ids, hashes, number, buckets))
