@@ -35,7 +35,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # What a worker keeps, about 50 MB each: states with their transitions, and bytes of
 # encoded words.
-MAX_STATES = 150_000
+MAX_STATES = 250_000
 MAX_WORD_BYTES = 50_000_000
 
 # Bytes of a very long piece after which its certain tokens are emitted.
@@ -200,6 +200,7 @@ class Codec:
         self._split = regex.compile(pattern).findall
         self._by_word = pattern == SPLIT_PATTERN
         self._words: dict[str, tuple[int, ...]] = {}
+        self._older: dict[str, tuple[int, ...]] = {}
         self._size = 0
 
     def _pieces(self, text: str) -> list[int]:
@@ -208,14 +209,19 @@ class Codec:
 
     def _look_up(self, words: list[str]) -> list[int]:
         """The ids of words with a space before them; each is encoded once."""
-        known = self._words
+        known, older, encode = self._words, self._older, self._transducer.encode
         for word in set(words).difference(known):
-            known[word] = ids = tuple(self._pieces(word if word[:1] == "\n" else " " + word))
+            ids = older.get(word)
+            if ids is None:
+                spaced = word if word[:1] == "\n" else " " + word
+                # Plain letters are one piece without asking the pattern.
+                ids = encode(spaced.encode()) if word.isascii() and word.isalpha() else tuple(self._pieces(spaced))
+            known[word] = ids
             self._size += 200 + len(word) + 8 * len(ids)
         found = list(chain.from_iterable(map(known.__getitem__, words)))
-        if self._size > MAX_WORD_BYTES:
-            known.clear()
-            self._size = 0
+        if self._size > MAX_WORD_BYTES // 2:
+            # Words that come again soon are taken over from the older half.
+            self._words, self._older, self._size = {}, known, 0
         return found
 
     def encode(self, text: str) -> list[int]:
