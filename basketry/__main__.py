@@ -16,10 +16,10 @@ import inspect
 
 from pyspark.sql import DataFrame
 
-from basketry.plans import batch, exploration, features, stream, training
+from basketry.plans import batch, exploration, features, forecasts, habits, stream, training, updates
 from basketry.session import build_session
 
-MODULES = (exploration, features, training, stream, batch)
+MODULES = (exploration, features, training, stream, batch, habits, forecasts, updates)
 
 
 def jobs() -> dict[str, object]:
