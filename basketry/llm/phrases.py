@@ -34,15 +34,18 @@ TABLE_BITS = 1 << 27
 CHUNK_WORDS = 5_000_000
 CHUNK_TERMS = 1_000_000
 
-# The stripe of a prefix with more than this share of all words is dealt out in parts of
-# about that share, by next word.  The share's inverse bounds the number of such prefixes.
-PART_SHARE = 1e-4
+# Words whose stripes are merged at a time.  The stripe of a more frequent prefix is dealt
+# out in parts of that size, by next word; a part is at least a millionth of all words, so
+# at most a million prefixes are dealt out so.
+GROUP_WORDS = 500_000
+MIN_PART = 1e-6
 
 UNKNOWN = "und"
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+_MIX = np.uint64(0xBF58476D1CE4E5B9)
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz \n\n\n\n\n\n\n\n\n")
-_STRIPE = "prefix array<long>, part int, next array<long>, n array<long>"
+_STRIPES = "group long, prefix array<long>, size array<int>, next array<long>, n array<int>"
 
 
 def words_of(text: str) -> list[bytes]:
@@ -98,12 +101,13 @@ def phrase_ids(words: np.ndarray, length: int) -> np.ndarray:
     return total
 
 
-def stripes(words: np.ndarray, length: int, table: np.ndarray, hot: np.ndarray, parts: np.ndarray) -> pa.RecordBatch:
+def stripes(words: np.ndarray, length: int, groups: int, table: np.ndarray, hot: np.ndarray, parts: np.ndarray) -> pa.RecordBatch:
     """The stripes of prefixes of ``length`` words in a sequence of word numbers.
 
     0 ends a phrase.  Counted are next words for which the prefix, and the words after
     the prefix's first one, are in the bit ``table`` of frequent phrases.  The stripes of
-    the prefixes ``hot``, in ascending order, come in so many ``parts``.
+    the prefixes ``hot``, in ascending order, come in so many ``parts``.  A row holds all
+    stripes of one of the ``groups``: prefixes, sizes, and next words with their counts.
     """
     prefix = phrase_ids(words, length)
     place = prefix & np.uint64(len(table) * 8 - 1)
@@ -113,57 +117,47 @@ def stripes(words: np.ndarray, length: int, table: np.ndarray, hot: np.ndarray,
     at = np.flatnonzero(known[:-1] & known[1:])
     del place, known  # the arrays of a chunk are large
     prefix, after = prefix[at], words[at + length]
-    part = np.zeros(len(at), np.int32)
+    group = prefix * _BASE
     if len(hot):
         place = np.minimum(np.searchsorted(hot, prefix), len(hot) - 1)
         found = np.flatnonzero(hot[place] == prefix)
-        part[found] = after[found] % parts[place[found]]
-    order = np.lexsort((after, part, prefix))
-    at, prefix, after, part = at[order], prefix[order], after[order], part[order]
-    new = _runs(prefix, after)
-    n = np.diff(np.append(new, len(at)))
-    at, prefix, after, part = at[new], prefix[new], after[new], part[new]
-    first = _runs(prefix, part)
-    start = at[first]
-    keys = np.stack([words[start + k] for k in range(length)], axis=1).ravel().view(np.int64)
-    keys = _lists(keys, np.arange(len(first)) * length)
-    return pa.RecordBatch.from_arrays([keys, pa.array(part[first]), _lists(after.view(np.int64), first), _lists(n, first)], ["prefix", "part", "next", "n"])
-
-
-def merge_stripes(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """Adds up the stripes of each prefix and part, which arrive one after the other,
-    and returns the phrases that occur ``least`` times or more."""
-    length, held = 0, None  # held: what is known so far of the last prefix and part
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        size = np.diff(batch["next"].offsets.to_numpy())
-        keys = batch["prefix"].flatten().to_numpy().reshape(batch.num_rows, -1)
-        length = keys.shape[1]
-        columns = np.column_stack([keys, batch["part"].to_numpy()])
-        rows, after, n = np.repeat(columns, size, axis=0), batch["next"].flatten().to_numpy(), batch["n"].flatten().to_numpy()
-        if held is not None:
-            rows, after, n = (np.concatenate(pair) for pair in zip(held, (rows, after, n), strict=True))
-        group = np.zeros(len(rows), np.int64)
-        group[_runs(*rows.T)[1:]] = 1
-        group = group.cumsum()
-        order = np.lexsort((after, group))
-        first = _runs(group[order], after[order])
-        rows, after, n, group = rows[order[first]], after[order[first]], np.add.reduceat(n[order], first), group[order[first]]
-        last = group == group[-1]
-        held = rows[last], after[last], n[last]
-        yield _frequent(rows[~last], after[~last], n[~last], length, least)
-    if held is not None:
-        yield _frequent(*held, length, least)
-
-
-def _frequent(rows: np.ndarray, after: np.ndarray, n: np.ndarray, length: int, least: int) -> pa.RecordBatch:
-    keep = n >= least
-    words = np.column_stack([rows[keep, :length], after[keep]])
+        group[found] += after[found] % parts[place[found]] * _MIX
+    group = ((group >> np.uint64(32)) % np.uint64(groups)).astype(np.int32)
+    order = np.lexsort((after, prefix, group))
+    at, prefix, after, group = at[order], prefix[order], after[order], group[order]
+    new = _runs(group, prefix, after)
+    n = np.diff(np.append(new, len(at))).astype(np.int32)
+    at, prefix, after, group = at[new], prefix[new], after[new], group[new]
+    first = _runs(group, prefix)
+    size = np.diff(np.append(first, len(at))).astype(np.int32)
+    keys = np.stack([words[at[first] + k] for k in range(length)], axis=1).ravel().view(np.int64)
+    row = _runs(group[first])
+    columns = [pa.array(group[first[row]].astype(np.int64)), _lists(keys, row * length), _lists(size, row), _lists(after.view(np.int64), first[row]), _lists(n, first[row])]
+    return pa.RecordBatch.from_arrays(columns, ["group", "prefix", "size", "next", "n"])
+
+
+def merge_stripes(rows: pa.Table, length: int, least: int) -> pa.Table:
+    """Adds up the stripes of a group, and returns the phrases that occur ``least`` times
+    or more."""
+    keys, size, after, n = (rows[name].combine_chunks().flatten().to_numpy() for name in ("prefix", "size", "next", "n"))
+    keys = keys.view(np.uint64).reshape(-1, length)
+    prefix = np.repeat(_combined(keys), size)
+    order = np.lexsort((after, prefix))
+    first = _runs(prefix[order], after[order])
+    total = np.add.reduceat(n[order].astype(np.int64), first) if len(first) else n.astype(np.int64)
+    at = order[first[total >= least]]
+    stripe = np.repeat(np.arange(len(keys)), size)[at]
+    words = np.column_stack([keys[stripe], after[at].view(np.uint64)])
+    columns = [_lists(words.ravel().view(np.int64), np.arange(len(words)) * (length + 1)), pa.array(_combined(words).view(np.int64)), pa.array(total[total >= least])]
+    return pa.Table.from_arrays(columns, ["words", "id", "a"])
+
+
+def _combined(words: np.ndarray) -> np.ndarray:
+    """The numbers of phrases, a row of word numbers each; as :func:`phrase_ids`."""
     ids = np.zeros(len(words), np.uint64)
     for column in words.T:
-        ids = ids * _BASE + column.astype(np.int64).view(np.uint64)
-    return pa.RecordBatch.from_arrays([_lists(words.ravel(), np.arange(len(words)) * (length + 1)), pa.array(ids.view(np.int64)), pa.array(n[keep])], ["words", "id", "a"])
+        ids = ids * _BASE + column
+    return ids
 
 
 def _bit_table(ids: DataFrame) -> np.ndarray:
@@ -179,7 +173,8 @@ def _bit_table(ids: DataFrame) -> np.ndarray:
 def _extend(docs: DataFrame, known: DataFrame, length: int, total: int, least: int) -> DataFrame:
     """The frequent phrases of ``length`` + 1 words, from the ``known`` ones of ``length``."""
     context = docs.sparkSession.sparkContext
-    share = max(least, total * PART_SHARE)
+    groups = 1 + total // GROUP_WORDS
+    share = max(GROUP_WORDS, total * MIN_PART)
     hot = known.where(F.col("a") > share).select("id", F.ceil(F.col("a") / share).alias("parts")).toArrow()
     hot, parts = (hot[name].to_numpy().view(np.uint64) for name in ("id", "parts"))
     order = np.argsort(hot)
@@ -195,14 +190,13 @@ def _extend(docs: DataFrame, known: DataFrame, length: int, total: int, least: i
                 held += [ids, np.zeros(1, np.uint64)]
                 size += len(words)
                 if size >= CHUNK_WORDS:
-                    yield stripes(np.concatenate(held), length, *shared.value)
+                    yield stripes(np.concatenate(held), length, groups, *shared.value)
                     held, size = [], 0
         if held:
-            yield stripes(np.concatenate(held), length, *shared.value)
+            yield stripes(np.concatenate(held), length, groups, *shared.value)
 
-    built = docs.mapInArrow(build, _STRIPE)
-    dealt = built.repartition("prefix", "part").sortWithinPartitions("prefix", "part")
-    return materialize(dealt.mapInArrow(lambda batches: merge_stripes(batches, least), "words array<long>, id long, a long"))
+    merged = docs.mapInArrow(build, _STRIPES).groupBy("group").applyInArrow(lambda rows: merge_stripes(rows, length, least), "words array<long>, id long, a long")
+    return materialize(merged)
 
 
 def _scored(phrases: DataFrame, words: DataFrame) -> DataFrame:

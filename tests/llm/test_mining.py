@@ -87,9 +87,9 @@ def test_phrases_equal_plain_counting(spark, monkeypatch):
     rows = [(" ".join(rng.choices(words, range(len(words), 0, -1), k=rng.randint(0, 60))), rng.choice(["en", "de", None])) for _ in range(200)]
     rows += [(None, "en"), ("", None), ("of the " * 500, "fr")]
     docs = spark.createDataFrame(rows, "text string, lang string").withColumn("id", F.lit(1)).repartition(3)
-    for chunk, share in ((1_500_000, 1e-4), (100, 1e-4), (100, 1.0)):
+    for chunk, group in ((1_500_000, 500_000), (100, 500_000), (100, 300)):
         monkeypatch.setattr(phrases, "CHUNK_WORDS", chunk)
-        monkeypatch.setattr(phrases, "PART_SHARE", share)
+        monkeypatch.setattr(phrases, "GROUP_WORDS", group)
         got = phrases.collocations(docs, least=5, top=40)
         assert sorted(tuple(r) for r in got.collect()) == _plain_phrases(rows, 5, 40, 80)
     assert phrases.collocations(docs.limit(0)).count() == 0
