@@ -13,6 +13,9 @@ these outputs lead back from any certain boundary to the start.  A boundary is c
 once the encodings of all open ones go through it, which takes a lookahead of a few
 tokens.  States and transitions are made on first use; when the table is full it is
 started anew.
+
+The distinct pieces of many texts go through the transducer side by side, one byte at
+a time, in numpy; only very long pieces go alone.
 """
 
 from __future__ import annotations
@@ -20,12 +23,12 @@ from __future__ import annotations
 import base64
 import codecs
 import functools
-import re
 from collections.abc import Iterator, Mapping
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,17 +36,18 @@ from pyspark.sql import functions as F
 # How the published rank files split a text into pieces before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# What a worker keeps, about 50 MB each: states with their transitions, and bytes of
-# encoded words.
+# States that a worker keeps with their transitions.
 MAX_STATES = 250_000
-MAX_WORD_BYTES = 50_000_000
 
 # Bytes of a very long piece after which its certain tokens are emitted.
 BLOCK = 1024
 
-# White space that touches white space or an end of the text: only then does
-# the split of one word depend on its neighbours.
-_TOUCHING_SPACE = re.compile(r"\s(?:\s|\Z)|\A\s")
+# Pieces of up to SHORT bytes are encoded together, PIECES at a time.
+SHORT = 64
+PIECES = 20_000
+
+# Characters of the texts that are encoded together.
+BATCH = 2_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -68,13 +72,17 @@ class Transducer:
             self._ends[node] = rank
         self._inner = {edge >> 8 for edge in self._child}
         self._edge: dict[int, tuple] = {}
+        self._sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self._sizes[list(ranks.values())] = list(map(len, ranks))
         self._depth = [0] * len(self._ends)
         for edge, node in self._child.items():  # parents come before their children
             self._depth[node] = self._depth[edge >> 8] + 1
         self._restart()
 
     def _restart(self) -> None:
-        start = ((0, -1),)
+        # A state holds a number for each open boundary: the position in the trie, and in the
+        # lower 32 bits the token before it plus one.
+        start = (0,)
         self._states, self._ids = [start], {start: 0}
         self._steps: dict[int, int] = {}
 
@@ -132,25 +140,28 @@ class Transducer:
             else:
                 j += 1
 
-    def _step(self, state: int, byte: int) -> int:
-        """Makes the transition of a state on a byte: next state and output in one number."""
-        reached, last = [], -1
-        for node, before in self._states[state]:
-            node = self._child.get(node << 8 | byte, 0)
+    def _number(self, key: tuple) -> int:
+        """The number of a state, which is made on first use."""
+        number = self._ids.setdefault(key, len(self._states))
+        if number == len(self._states):
+            self._states.append(key)
+        return number
+
+    def _step(self, edge: int) -> int:
+        """Makes the transition of a state on a byte, both in ``edge``: next state and output in one number."""
+        reached, last, byte = [], -1, edge & 255
+        for boundary in self._states[edge >> 8]:
+            node = self._child.get(boundary >> 32 << 8 | byte, 0)
             if not node:
                 continue
-            token = self._ends[node]
-            if last < 0 and token >= 0 and self._can_follow(before, token):
+            token, before = self._ends[node], boundary & 0xFFFFFFFF
+            if last < 0 and token >= 0 and self._can_follow(before - 1, token):
                 last = token
             if node in self._inner:
-                reached.append((node, before))
+                reached.append(node << 32 | before)
         if last < 0:
             raise ValueError(f"no token of the vocabulary covers byte {byte}")
-        key = (*reached, (0, last))
-        number = self._ids.setdefault(key, len(self._states))
-        if number == len(self._states):
-            self._states.append(key)
-        self._steps[state << 8 | byte] = step = number << 32 | last
+        self._steps[edge] = step = self._number((*reached, last + 1)) << 32 | last
         return step
 
     def _path(self, outputs: list[int], end: int) -> list[int]:
@@ -164,32 +175,73 @@ class Transducer:
 
     def _certain(self, outputs: list[int], state: int) -> int:
         """The last boundary that all open encodings go through."""
-        ends = {len(outputs) - self._depth[node] for node, _ in self._states[state]}
+        ends = {len(outputs) - self._depth[boundary >> 32] for boundary in self._states[state]}
         while len(ends) > 1:
             last = max(ends)
             ends.remove(last)
             ends.add(last - len(self.tokens[outputs[last - 1]]))
         return ends.pop()
 
-    def encode(self, piece: bytes) -> tuple[int, ...]:
-        whole = self.ranks.get(piece)
-        if whole is not None:
-            return (whole,)
-        if len(self._states) >= MAX_STATES:
-            self._restart()
-        state, found, outputs, steps = 0, [], [], self._steps
+    def encode(self, piece: bytes) -> list[int]:
+        """The tokens of one piece of any length; certain ones are emitted block by block."""
+        state, found, outputs = 0, [], []
         for begin in range(0, len(piece), BLOCK):
             if begin:
                 settled = self._certain(outputs, state)
                 found += self._path(outputs, settled)
                 del outputs[:settled]
+            if len(self._states) >= MAX_STATES:
+                key = self._states[state]
+                self._restart()
+                state = self._number(key)
+            steps = self._steps
             for byte in piece[begin : begin + BLOCK]:
-                step = steps.get(state << 8 | byte)
+                edge = state << 8 | byte
+                step = steps.get(edge)
                 if step is None:
-                    step = self._step(state, byte)
+                    step = self._step(edge)
                 state = step >> 32
                 outputs.append(step & 0xFFFFFFFF)
-        return (*found, *self._path(outputs, len(outputs)))
+        return found + self._path(outputs, len(outputs))
+
+    def encode_short(self, text: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of many short pieces of ``text``, and how many each has.
+
+        All pieces take their next byte together, so each transition is looked up once
+        for all pieces that make it.
+        """
+        if len(self._states) >= MAX_STATES:
+            self._restart()
+        outputs = np.zeros(len(text), np.int64)
+        state, open_, known = np.zeros(len(starts), np.int64), np.flatnonzero(sizes), self._steps.get
+        at = 0
+        while len(open_):
+            here = starts[open_] + at
+            edges, which = np.unique(state[open_] << 8 | text[here], return_inverse=True)
+            steps = np.array([known(edge) or self._step(edge) for edge in edges.tolist()], np.int64)[which]
+            state[open_], outputs[here] = steps >> 32, steps & 0xFFFFFFFF
+            at += 1
+            open_ = open_[sizes[open_] > at]
+        # The outputs lead back from the end of each piece, one token at a time.
+        left, counts, rounds = sizes.copy(), np.zeros(len(starts), np.int64), []
+        open_ = np.flatnonzero(left)
+        while len(open_):
+            tokens = outputs[starts[open_] + left[open_] - 1]
+            rounds.append((open_, tokens))
+            left[open_] -= self._sizes[tokens]
+            counts[open_] += 1
+            open_ = open_[left[open_] > 0]
+        ends = np.cumsum(counts)
+        found = np.empty(counts.sum(), np.int32)
+        for back, (pieces, tokens) in enumerate(rounds, 1):
+            found[ends[pieces] - back] = tokens
+        return found, counts
+
+
+def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The positions of several ranges, one range after the other."""
+    before = np.cumsum(counts) - counts
+    return np.repeat(starts - before, counts) + np.arange(counts.sum())
 
 
 class Codec:
@@ -198,44 +250,51 @@ class Codec:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self._transducer = Transducer(ranks)
         self._split = regex.compile(pattern).findall
-        self._by_word = pattern == SPLIT_PATTERN
-        self._words: dict[str, tuple[int, ...]] = {}
-        self._older: dict[str, tuple[int, ...]] = {}
-        self._size = 0
-
-    def _pieces(self, text: str) -> list[int]:
-        encode = self._transducer.encode
-        return list(chain.from_iterable(encode(piece.encode()) for piece in self._split(text)))
-
-    def _look_up(self, words: list[str]) -> list[int]:
-        """The ids of words with a space before them; each is encoded once."""
-        known, older, encode = self._words, self._older, self._transducer.encode
-        for word in set(words).difference(known):
-            ids = older.get(word)
-            if ids is None:
-                spaced = word if word[:1] == "\n" else " " + word
-                # Plain letters are one piece without asking the pattern.
-                ids = encode(spaced.encode()) if word.isascii() and word.isalpha() else tuple(self._pieces(spaced))
-            known[word] = ids
-            self._size += 200 + len(word) + 8 * len(ids)
-        found = list(chain.from_iterable(map(known.__getitem__, words)))
-        if self._size > MAX_WORD_BYTES // 2:
-            # Words that come again soon are taken over from the older half.
-            self._words, self._older, self._size = {}, known, 0
-        return found
+        self.tokens = self._transducer.tokens
+        self._whole = pa.array(ranks, pa.binary())
+        self._ranks = np.array(list(ranks.values()), np.int64)
 
     def encode(self, text: str) -> list[int]:
-        """The token ids of a text.
+        """The token ids of a text."""
+        return self.encode_all([text])[0].tolist()
 
-        Where no white space touches white space, a piece never reaches over a
-        space or line end, so words are encoded once each and looked up after.
+    def encode_all(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of all texts, and how many each text has.
+
+        Each distinct piece is encoded once.
         """
-        if not text:
-            return []
-        if not self._by_word or _TOUCHING_SPACE.search(text):
-            return self._pieces(text)
-        first, *words = text.replace("\n", " \n").split(" ")
-        return self._pieces(first) + self._look_up(words)
+        split = [self._split(text) for text in texts]
+        pieces = pa.array(chain.from_iterable(split), pa.large_string(), size=sum(map(len, split))).dictionary_encode()
+        found, counts = self._encode_pieces(pieces.dictionary.cast(pa.large_binary()))
+        which = pieces.indices.to_numpy()
+        starts = np.cumsum(counts) - counts
+        before = np.concatenate([[0], np.cumsum(counts[which])])
+        ends = before[np.cumsum([0, *map(len, split)])]
+        return found[_ranges(starts[which], counts[which])], np.diff(ends)
+
+    def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of all pieces, and how many each has."""
+        ends = np.frombuffer(pieces.buffers()[1], np.int64)[pieces.offset :][: len(pieces) + 1]
+        text = np.frombuffer(pieces.buffers()[2] or b"", np.uint8)
+        sizes = np.diff(ends)
+        # A piece that is a token by itself is not merged.
+        whole = pc.index_in(pieces.cast(pa.binary()), self._whole).fill_null(-1).to_numpy()
+        counts = np.ones(len(pieces), np.int64)
+        parts, places = [self._ranks[whole[whole >= 0]]], [np.flatnonzero(whole >= 0)]
+        for piece in np.flatnonzero((whole < 0) & (sizes > SHORT)):
+            parts.append(np.array(self._transducer.encode(text[ends[piece] : ends[piece + 1]].tobytes())))
+            places.append(np.array([piece]))
+            counts[piece] = len(parts[-1])
+        short = np.flatnonzero((whole < 0) & (sizes <= SHORT))
+        for some in np.array_split(short, len(short) // PIECES + 1):
+            starts = np.cumsum(sizes[some]) - sizes[some]
+            tokens, counts[some] = self._transducer.encode_short(text[_ranges(ends[some], sizes[some])], starts, sizes[some])
+            parts.append(tokens)
+            places.append(some)
+        order = np.concatenate(places)
+        begins = np.empty(len(pieces), np.int64)
+        begins[order] = np.cumsum(counts[order]) - counts[order]
+        return np.concatenate(parts)[_ranges(begins, counts)].astype(np.int32), counts
 
 
 def decode(tokens: Mapping[int, bytes], ids: list[int], chunk: int = 4096) -> str:
@@ -259,16 +318,38 @@ def _tokens(path: str) -> dict[int, bytes]:
     return {rank: token for token, rank in read_ranks(path).items()}
 
 
+def _batches(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts in runs of about BATCH characters, null ones as empty."""
+    some, size = [], 0
+    for text in texts:
+        some.append(text.as_py() or "")
+        size += len(some[-1])
+        if size >= BATCH:
+            yield some
+            some, size = [], 0
+    if some:
+        yield some
+
+
+def _encoded(batches: Iterator[pa.Array], codec: Codec) -> Iterator[pa.ListArray]:
+    """The token ids of texts, in arrays of bounded size."""
+    for texts in batches:
+        for some in _batches(texts):
+            ids, counts = codec.encode_all(some)
+            yield pa.ListArray.from_arrays(pa.array(np.cumsum([0, *counts]), pa.int32()), pa.array(ids))
+
+
+def _decoded(lists: pa.ListArray, tokens: Mapping[int, bytes]) -> pa.Array:
+    rows = (row.values.to_numpy().tolist() if row.is_valid else [] for row in lists)
+    return pa.array([decode(tokens, ids) for ids in rows], pa.string())
+
+
 def token_ids(text: str | Column, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Column:
     """Column expression: the token ids of a text; a null text counts as empty."""
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _codec(ranks_path, pattern)
-        for texts in batches:
-            ids = [np.array(codec.encode(text.as_py() or ""), dtype=np.int32) for text in texts]
-            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*ids, np.empty(0, np.int32)])))
+        yield from _encoded(batches, _codec(ranks_path, pattern))
 
     return encode(F.col(text) if isinstance(text, str) else text)
 
@@ -280,11 +361,27 @@ def decoded_text(ids: str | Column, ranks_path: str) -> Column:
     def text_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = _tokens(ranks_path)
         for lists in batches:
-            yield pa.array([decode(tokens, row.as_py() or []) for row in lists], pa.string())
+            yield _decoded(lists, tokens)
 
     return text_of(F.col(ids) if isinstance(ids, str) else ids)
 
 
+def round_trip(text: str | Column, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Column:
+    """Column expression: ``ids`` of a text, and ``decoded``, the text of these ids.
+
+    Both are made by one worker, which takes less memory than :func:`token_ids` and
+    :func:`decoded_text` in a row.  A null text counts as empty.
+    """
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = _codec(ranks_path, pattern)
+        for ids in _encoded(batches, codec):
+            yield pa.StructArray.from_arrays([ids, _decoded(ids, codec.tokens)], ["ids", "decoded"])
+
+    return there_and_back(F.col(text) if isinstance(text, str) else text)
+
+
 def encode_documents(docs: DataFrame, ranks_path: str, text: str = "text", out: str = "ids") -> DataFrame:
     """Adds the token ids of each document; a column named ``out`` is replaced.
 

@@ -34,14 +34,12 @@ def _held_out() -> Column:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Byte-level BPE ids of every document, decoded again: counts and digests."""
-    ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
-    encoded = bpe.encode_documents(_table(spark, folder, "documents").select("doc_id", "text"), ranks)
-    decoded = encoded.withColumn("decoded", bpe.decoded_text("ids", ranks))
-    return decoded.select(
+    coded = bpe.round_trip(F.col("text"), _tokenizer("byte_bpe_multi_50k.tiktoken"))
+    return _table(spark, folder, "documents").select("doc_id", coded.alias("c")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.size("c.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("c.ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("c.decoded", 256).alias("decoded_sha256"),
     )
 
 

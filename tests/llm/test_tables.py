@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from basketry.llm import mixing, near_duplicates, neighbours, passages, quality_model, repeated_text, token_files
+from basketry.llm import bpe, mixing, near_duplicates, neighbours, passages, quality_model, repeated_text, token_files
 
 SCHEMA = "doc_id long, text string, source string, ids string, kept string"
 
@@ -36,6 +36,16 @@ def docs(spark, rows):
     return spark.createDataFrame(rows, SCHEMA).repartition(3)
 
 
+def test_byte_bpe_round_trip(docs, rows):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    codec = bpe.Codec(bpe.read_ranks(path))
+    coded = docs.select("doc_id", bpe.round_trip("text", path).alias("c"), bpe.token_ids("text", path).alias("alone"))
+    got = coded.select("doc_id", "c.decoded", "c.ids", "alone", bpe.decoded_text("alone", path).alias("text")).collect()
+    assert Counter((r.doc_id, r.decoded, tuple(r.ids)) for r in got) == Counter((i, t or "", tuple(codec.encode(t or ""))) for i, t, *_ in rows)
+    assert all(r.alone == r.ids and r.text == r.decoded for r in got)
+    assert docs.limit(0).select(bpe.round_trip("text", path)).collect() == []
+
+
 def test_passages(docs, rows):
     first = {}
     windows = [[] if t is None or i is None else [tuple(t.split()[k : k + 13]) for k in range(len(t.split()) - 12)] for i, t, *_ in rows]

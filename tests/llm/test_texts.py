@@ -30,6 +30,10 @@ def test_bpe_equals_tiktoken_and_decodes(states, monkeypatch):
     ranks = bpe.read_ranks(f"{TOKENIZERS}/byte_bpe_multi_50k.tiktoken")
     expected = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     codec = bpe.Codec(ranks)
+    together, counts = codec.encode_all(_texts(1))
+    assert together.tolist() == [rank for text in _texts(1) for rank in expected.encode_ordinary(text)]
+    assert counts.tolist() == [len(expected.encode_ordinary(text)) for text in _texts(1)]
+    assert len(codec.encode_all([])[0]) == 0
     for text in _texts(1):
         ids = codec.encode(text)
         assert ids == expected.encode_ordinary(text)
