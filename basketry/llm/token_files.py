@@ -16,6 +16,7 @@ import posixpath
 import struct
 import uuid
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,9 @@ _SKIPPABLE_MAGIC = 0x184D2A5E
 _MARK = 0x4B4F5453
 
 FRAME_BYTES = 1 << 20
-MAX_WORDS = 400_000
+
+# What a worker keeps of encoded words, in bytes.
+MAX_WORD_BYTES = 300_000_000
 
 _NO_ID = -(1 << 63)  # stands for a null document id in the seek table
 
@@ -111,26 +114,33 @@ class WordEncoder:
     """Encodes texts with a tokenizer that drops white space.
 
     Such a tokenizer treats each word by itself, so every distinct word is
-    encoded once and looked up after.
+    encoded once and looked up after.  When the table is full, the words that come
+    again soon are taken over from its older half.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[str, bytes] = {"": b""}
+        self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
+        self._size = 0
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        known = self._known
-        new = list({word for words in split for word in words if word not in known})
-        if len(known) + len(new) > MAX_WORDS:
-            known.clear()
-            new = list({word for words in split for word in words})
+        if self._size > MAX_WORD_BYTES // 2:
+            self._known, self._older, self._size = {}, self._known, 0
+        known, older = self._known, self._older
+        missing = set(chain.from_iterable(split)).difference(known)
+        again = missing.intersection(older)
+        known.update((word, older[word]) for word in again)
+        new = list(missing - again)
         for a in range(0, len(new), 10_000):
             part = new[a : a + 10_000]
             for word, found in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
                 known[word] = np.array(found.ids, "<u4").tobytes()
+        # A word and its ids take about 200 bytes besides their own length.
+        self._size += sum(200 + len(word) + len(known[word]) for word in missing)
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
 

@@ -149,6 +149,15 @@ def test_mix_meets_targets_and_reruns_agree(docs):
     assert Counter(got[key].fillna(-1).itertuples(index=False, name=None)) == Counter(again[key].fillna(-1).itertuples(index=False, name=None))
 
 
+def test_word_encoder_with_a_full_table(rows, monkeypatch):
+    monkeypatch.setattr(token_files, "MAX_WORD_BYTES", 20_000)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, tokenizer = token_files.WordEncoder(path), Tokenizer.from_file(path)
+    for _, text, *_ in rows * 2:
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids
+        assert encoder.encode([text or ""]) == [np.array(ids, "<u4").tobytes()]
+
+
 def test_token_files_round_trip(docs, rows, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     files = token_files.write_tokens(docs, str(tmp_path / "tokens"), path, end_id=1)
