@@ -8,6 +8,8 @@ import io
 
 from pyspark.sql import functions as F
 
+from basketry.operators import features as feat
+from basketry.operators import quality as qa
 from basketry.operators import sampling as smp
 from basketry.plans import exploration as ex
 from basketry.plans import features as fe
@@ -50,3 +52,20 @@ def test_splits_ignore_partitioning(spark):
         return sorted((r.user_id, r.product_id) for r in smp.balance_classes(df).collect())
 
     assert kept(ts) == kept(shuffled)
+
+
+def test_history_is_shuffled_by_order_and_user_only(spark):
+    orders = spark.createDataFrame([(1, 7, 1), (2, 7, 2), (3, 7, 3), (4, 8, 1)], "order_id long, user_id long, order_number int")
+    rows = [(1, 5, 1, 0), (1, 5, 1, 0), (2, 5, 3, 1), (2, 6, 1, None), (9, 5, 1, 1), (3, None, 1, 1)]
+    lines = spark.createDataFrame(rows, "order_id long, product_id long, add_to_cart_order int, reordered int")
+    stats = feat.history_stats(orders, lines)
+    assert _plan(stats).count("Arguments: hashpartitioning") == 3  # lines and orders by order, baskets by user
+    found = {(r.user_id, r.product_id): (r.up_times_bought, r.up_reorders, r.up_flagged, r.up_avg_cart_pos) for r in stats.collect()}
+    assert found == {(7, 5): (2, 1, 2, 2.0), (7, 6): (1, None, 0, 1.0), (7, None): (1, None, 0, None), (8, None): (1, None, 0, None)}
+
+
+def test_distinct_feature_rows_shuffles_each_row_once(spark):
+    df = spark.createDataFrame([(1, None, 0), (1, None, 1), (1, None, 1), (2, 3.0, None)], "a int, b double, label int")
+    counts = qa.distinct_feature_rows(df, ("a", "b"))
+    assert "Expand" not in _plan(counts)
+    assert tuple(counts.first()) == (4, 2, 3)
