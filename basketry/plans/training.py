@@ -30,7 +30,7 @@ from basketry.plans.features import (
 )
 from basketry.plans.pipeline import FeaturePipeline
 from basketry.schemas import FEATURE_TYPES, FEATURES
-from basketry.session import materialize, work_path
+from basketry.session import materialize, stored, work_path
 from basketry.sources.tables import Sources, read_parquet, source_path, write_parquet
 from basketry.sources.versions import Versions, fingerprint
 
@@ -367,7 +367,7 @@ SELECT user_id, product_id, label, [{", ".join(f"{c}::DOUBLE" for c in FEATURES)
 
 def standardize_features(spark: SparkSession, base: str) -> DataFrame:
     """Z-scores of every feature from train-side mean and population deviation."""
-    split = smp.random_split(FeaturePipeline.at(spark, base).model_ready)
+    split = stored(smp.random_split(FeaturePipeline.at(spark, base).model_ready))
     return mdl.standardize(split)
 
 

@@ -13,6 +13,7 @@ from basketry.operators import quality as qa
 from basketry.operators import sampling as smp
 from basketry.plans import exploration as ex
 from basketry.plans import features as fe
+from basketry.plans import training as tr
 from basketry.plans.pipeline import FeaturePipeline
 from tests.oracle import data_dir
 
@@ -69,3 +70,8 @@ def test_distinct_feature_rows_shuffles_each_row_once(spark):
     counts = qa.distinct_feature_rows(df, ("a", "b"))
     assert "Expand" not in _plan(counts)
     assert tuple(counts.first()) == (4, 2, 3)
+
+
+def test_standardized_features_read_stored_rows(spark):
+    plan = _plan(tr.standardize_features(spark, data_dir("sf0.001")))
+    assert "Join" not in plan
