@@ -13,6 +13,7 @@ from basketry.operators import quality as qa
 from basketry.operators import sampling as smp
 from basketry.plans import exploration as ex
 from basketry.plans import features as fe
+from basketry.plans import forecasts as fo
 from basketry.plans import training as tr
 from basketry.plans.pipeline import FeaturePipeline
 from tests.oracle import data_dir
@@ -75,3 +76,9 @@ def test_distinct_feature_rows_shuffles_each_row_once(spark):
 def test_standardized_features_read_stored_rows(spark):
     plan = _plan(tr.standardize_features(spark, data_dir("sf0.001")))
     assert "Join" not in plan
+
+
+def test_stored_candidates_tell_the_sets_of_their_customers(spark):
+    rows = fo._candidates(FeaturePipeline.at(spark, data_dir("sf0.001")), "train", "test")
+    assert "Join" not in _plan(rows)
+    assert rows.where("in_train").count() > 0 and rows.where("not in_train and not in_test").count() == 0
