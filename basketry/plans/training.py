@@ -400,11 +400,13 @@ SELECT feature, abs_correlation, row_number() OVER (ORDER BY abs_correlation DES
 def split_sets(spark: SparkSession, base: str, negative_fraction: float = 0.065) -> tuple[DataFrame, DataFrame]:
     """Model-ready candidates split before balancing: (balanced train, test).
 
-    The split frame is checkpointed once, so every boosting round and the
-    scoring pass read materialised rows instead of re-running the joins.
+    The split frame is stored once, so every boosting round and the scoring
+    pass read its rows instead of re-running the joins.  The balanced side is
+    stored again: it is much smaller, and each boosting round reads it in as few
+    tasks as its own size asks for.
     """
-    split = materialize(smp.random_split(FeaturePipeline.at(spark, base).model_ready))
-    train = smp.balance_classes(split.where(F.col("split") == "train"), negative_fraction)
+    split = stored(smp.random_split(FeaturePipeline.at(spark, base).model_ready))
+    train = stored(smp.balance_classes(split.where(F.col("split") == "train"), negative_fraction))
     test = split.where(F.col("split") == "test")
     return train, test
 
@@ -471,12 +473,12 @@ def feature_ablation(spark: SparkSession, base: str) -> DataFrame:
     pair feature restates the label; a large gap between 'all' and
     'without_<f>', or a near-perfect 'only_<f>', exposes the leak.
     """
-    rows = FeaturePipeline.at(spark, base).next_basket
+    rows = stored(FeaturePipeline.at(spark, base).next_basket)
     ready = fill_defaults(impute_median(rows, IMPUTED_COLUMNS).select(
         "user_id", "product_id", F.col("reordered").alias("label"),
         *[F.col(c).cast(FEATURE_TYPES[c]).alias(c) for c in FEATURES],
     ))
-    split = materialize(smp.random_split(ready))
+    split = stored(smp.random_split(ready))
     train, test = split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
     sets = [("all", list(FEATURES))]
     sets += [(f"without_{f}", [c for c in FEATURES if c != f]) for f in ABLATED]
