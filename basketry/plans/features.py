@@ -17,6 +17,7 @@ from basketry.operators import features as feat
 from basketry.plans.exploration import PARSED_PRODUCTS_SQL
 from basketry.plans.pipeline import FeaturePipeline
 from basketry.schemas import CATEGORY_FEATURES, FEATURE_TYPES, FEATURES
+from basketry.session import stored
 from basketry.sources.tables import Sources, publish_table, read_table
 
 log = logging.getLogger(__name__)
@@ -412,7 +413,7 @@ def impute_medians(spark: SparkSession, base: str) -> DataFrame:
     """Next-basket rows with missing cart position and product features
     filled by the exact median of each column."""
     rows = FeaturePipeline.at(spark, base).next_basket.select("user_id", "product_id", *IMPUTED_COLUMNS)
-    return cleaning.impute_median(rows, IMPUTED_COLUMNS)
+    return cleaning.impute_median(stored(rows), IMPUTED_COLUMNS)
 
 
 IMPUTE_MEDIANS_SQL = f"""
