@@ -84,7 +84,7 @@ def test_copies_of_a_text_send_their_segments_once(spark):
 
 
 def test_chunks_with_one_text_deal_out_their_repeats():
-    window = np.arange(100, dtype=np.uint64)
+    window = np.tile(np.arange(100, dtype=np.uint64), (2, 1))
     chunks = [list(passages._chunk([(2 * k, 0), (2 * k + 1, 0)], [window, window], k, 16)) for k in range(16)]
     settled = [bucket for rows in chunks for bucket, *_, hashes in rows if hashes is None]
     assert sorted(settled) == list(range(16))
