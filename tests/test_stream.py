@@ -213,3 +213,20 @@ def test_pruning_keeps_batches_written_meanwhile(spark):
     sc.prune_expired(store, spark, T0 + timedelta(hours=9))
     assert {r.user_id for r in store.read(spark, "lists").collect()} == {1, 2}
     assert sc.snapshot(sc.live_lists(store, spark), T0 + timedelta(hours=9)).count() == 0
+
+
+def test_topic_is_dealt_out_to_several_streams(spark):
+    # Made-up messages of one topic partition.
+    raw = spark.createDataFrame([(0, i, T0, "ping") for i in range(1000)], ORDER_STREAM)
+    folder = tempfile.mkdtemp(prefix="deal-")
+    shares = st.staged_topic(raw, folder)
+    files = [spark.read.parquet(path).groupBy(F.input_file_name()).count().collect() for path in shares.values()]
+    assert [count for (_, count), in files] == [200] * 5
+    assert st.staged_topic(raw, folder) == shares
+    store = st.run_stream(raw, None, None, folder, lambda batch, n, *args: args[-1].write("stats", batch.agg(F.count("*").alias("input_rows")), n))
+    assert sorted(r.input_rows for r in store.read(spark, "stats").collect()) == [200] * 5
+
+
+def test_topic_without_messages_gives_no_pairs(spark, tmp_path):
+    spark.createDataFrame([], ORDER_STREAM).write.parquet(f"{tmp_path}/order_stream.parquet")
+    assert st.decode_order_events(spark, str(tmp_path)).collect() == []
