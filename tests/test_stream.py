@@ -230,3 +230,15 @@ def test_topic_is_dealt_out_to_several_streams(spark):
 def test_topic_without_messages_gives_no_pairs(spark, tmp_path):
     spark.createDataFrame([], ORDER_STREAM).write.parquet(f"{tmp_path}/order_stream.parquet")
     assert st.decode_order_events(spark, str(tmp_path)).collect() == []
+
+
+def test_micro_batch_is_not_shuffled_to_large_stores(spark, capsys):
+    snap = st.computed_snapshot(spark, data_dir("sf0.001"))
+    pairs = spark.createDataFrame([(1, 2), (3, 4)], "user_id long, product_id long").coalesce(1)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sc.enrich_pairs(pairs, snap).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "hashpartitioning" not in capsys.readouterr().out
