@@ -61,6 +61,16 @@ def test_passages(docs, rows):
     assert "ids" in got.columns
 
 
+def test_a_document_with_repeated_passages_gets_one_row(spark):
+    passage = " ".join(f"w{k}" for k in range(300))
+    rows = [(i, i, f"own{i} {passage} end{i} {passage}") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, _text_hash long, text string").repartition(3)
+    got = passages.repeated_windows(docs, 13, 16).collect()
+    runs = {r.doc_id: np.frombuffer(r.covered, "<i4").tolist() for r in got}
+    assert len(got) == len(runs)
+    assert runs == {i: [1, 301, 302, 602] for i in range(1, 40)}
+
+
 @pytest.mark.parametrize("shard", [2000, 1_500_000])
 def test_repeated_text(docs, rows, shard, monkeypatch):
     monkeypatch.setattr(repeated_text, "SHARD_BYTES", shard)
