@@ -93,6 +93,15 @@ def test_copies_of_a_text_send_their_segments_once(spark):
     assert len(sent) == len(set(sent))
 
 
+def test_texts_to_cut_travel_once_and_compressed(spark):
+    rng = random.Random(5)
+    texts = [" ".join(f"word{rng.randrange(1000)}" for _ in range(400)) for _ in range(20)]
+    rows = spark.createDataFrame([(t,) for t in texts * 3], "text string").select(F.xxhash64("text").alias("text_hash"), "text")
+    sent = repeated_text._distinct_texts(rows).collect()
+    assert len(sent) == len(texts)
+    assert sum(len(value) for row in sent for value in row if isinstance(value, (str, bytes, bytearray))) < 0.5 * sum(map(len, texts))
+
+
 def test_chunks_with_one_text_deal_out_their_repeats():
     window = np.tile(np.arange(100, dtype=np.uint64), (2, 1))
     chunks = [list(passages._chunk([(2 * k, 0), (2 * k + 1, 0)], [window, window], k, 16)) for k in range(16)]
