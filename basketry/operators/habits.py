@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.operators.cleaning import known_lines
@@ -47,14 +47,16 @@ def product_streaks(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
     A customer's orders are numbered by ``order_number``, then ``order_id``, without gaps.
     Within one run the order's place minus the purchase's number stays the same, so runs
-    are a grouping.  Both numbers are running totals over buckets: a customer with very
-    many orders is spread over many tasks.
+    are a grouping.  Lines are shuffled twice: by order for their place, then by customer
+    and product, which serves all later steps.  So only the purchases of one product by
+    one customer meet in a task, and the orders of a customer are spread over many.
     """
     bucket = F.floor(F.col("order_number") / CLOCK_BUCKET)
     placed = running_totals(orders.select("user_id", "order_id", "order_number"), bucket, [F.col("order_number"), F.col("order_id")], {"place": F.lit(1)}, ("user_id",))
-    bought = known_lines(lines).select("order_id", "product_id").distinct().join(placed.select("order_id", "user_id", "place"), "order_id")
-    counted = running_totals(bought, F.floor(F.col("place") / CLOCK_BUCKET), [F.col("place")], {"nth": F.lit(1)}, ("user_id", "product_id"))
-    runs = counted.groupBy("user_id", "product_id", (F.col("place") - F.col("nth")).alias("run")).agg(F.count(F.lit(1)).alias("streak"))
+    bought = lines.where(F.col("product_id").isNotNull()).select("order_id", "product_id").join(placed.select("order_id", "user_id", "place"), "order_id")
+    bought = bought.select("user_id", "product_id", "place").repartition("user_id", "product_id").distinct()
+    nth = F.row_number().over(Window.partitionBy("user_id", "product_id").orderBy("place"))
+    runs = bought.withColumn("run", F.col("place") - nth).groupBy("user_id", "product_id", "run").agg(F.count(F.lit(1)).alias("streak"))
     return runs.groupBy("user_id", "product_id").agg(F.max("streak").alias("longest_streak"))
 
 

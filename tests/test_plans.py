@@ -9,6 +9,7 @@ import io
 from pyspark.sql import functions as F
 
 from basketry.operators import features as feat
+from basketry.operators import habits
 from basketry.operators import quality as qa
 from basketry.operators import sampling as smp
 from basketry.plans import exploration as ex
@@ -66,6 +67,17 @@ def test_history_is_shuffled_by_order_and_user_only(spark):
     assert found == {(7, 5): (2, 1, 2, 2.0), (7, 6): (1, None, 0, 1.0), (7, None): (1, None, 0, None), (8, None): (1, None, 0, None)}
 
 
+def test_streaks_shuffle_lines_by_order_and_by_pair_only(spark):
+    orders = spark.createDataFrame([(k, 7, k) for k in range(1, 7)], "order_id long, user_id long, order_number int")
+    rows = [(1, 5, 1), (1, 5, 2), (2, 5, 1), (4, 5, 1), (5, 5, 1), (6, 5, 1), (6, 8, 2), (9, 5, 1), (3, None, 1), (None, 5, 1)]
+    lines = spark.createDataFrame(rows, "order_id long, product_id long, add_to_cart_order int").withColumn("reordered", F.lit(0))
+    streaks = habits.product_streaks(orders, lines)
+    moved = [line for line in _plan(streaks).splitlines() if "Arguments: hashpartitioning" in line]
+    assert len([line for line in moved if "product_id#" in line]) == 1
+    assert len([line for line in moved if "hashpartitioning(order_id" in line]) == 2  # lines and orders
+    assert {tuple(r) for r in streaks.collect()} == {(7, 5, 3), (7, 8, 1)}
+
+
 def test_distinct_feature_rows_shuffles_each_row_once(spark):
     df = spark.createDataFrame([(1, None, 0), (1, None, 1), (1, None, 1), (2, 3.0, None)], "a int, b double, label int")
     counts = qa.distinct_feature_rows(df, ("a", "b"))
