@@ -242,3 +242,18 @@ def test_micro_batch_is_not_shuffled_to_large_stores(spark, capsys):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert "hashpartitioning" not in capsys.readouterr().out
+
+
+def test_micro_batch_is_written_in_one_job(spark):
+    snap = st.computed_snapshot(spark, data_dir("sf0.001"))
+    store = sc.PredictionStore(tempfile.mkdtemp(prefix="jobs-") + "/store")
+    # Made-up messages, one of them unusable.
+    bodies = ['{"order_id": 1, "user_id": 5, "products": [7, null]}', "ping"]
+    raw = spark.createDataFrame([(0, i, T0, body) for i, body in enumerate(bodies)], ORDER_STREAM)
+    sc.score_batch(raw, 0, snap, sc.fixed_score, store)
+    parts = {part: store.read(spark, part).select(F.input_file_name()).collect() for part in ("quarantine", "lists", "by_user", "stats")}
+    assert {part: len(rows) for part, rows in parts.items()} == {"quarantine": 2, "lists": 1, "by_user": 1, "stats": 1}
+    # A file's name tells the job that wrote it.
+    assert len({name.rpartition("/")[2].split("-", 2)[2].split(".")[0] for rows in parts.values() for (name,) in rows}) == 1
+    stats = store.read(spark, "stats").first()
+    assert tuple(stats[c] for c in sc.STAT_COLUMNS) == (2, 1, 2, 1, 1)
