@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketry.operators import features as feat
 from basketry.operators import joins
 from basketry.operators.cleaning import history_lines, model_ready
-from basketry.session import stored
+from basketry.session import stored, stored_by
 from basketry.sources.tables import Sources
 
 
@@ -33,7 +33,7 @@ class FeaturePipeline:
     def with_materialized_pairs(self) -> FeaturePipeline:
         """Store the (user, product) aggregate that several outputs share, once."""
         if not self.materialized:
-            self.__dict__["history_stats"] = stored(self.history_stats)
+            self.__dict__["history_stats"] = stored_by(self.history_stats, "user_id")
             self.materialized = True
         return self
 

@@ -94,3 +94,13 @@ def test_stored_candidates_tell_the_sets_of_their_customers(spark):
     rows = fo._candidates(FeaturePipeline.at(spark, data_dir("sf0.001")), "train", "test")
     assert "Join" not in _plan(rows)
     assert rows.where("in_train").count() > 0 and rows.where("not in_train and not in_test").count() == 0
+
+
+def test_pair_aggregate_is_not_shuffled_again_by_user(spark, small_dir, capsys):
+    pipe = FeaturePipeline.at(spark, small_dir)
+    before = sorted(map(tuple, pipe.history_stats.collect()), key=repr)
+    per_user = pipe.with_materialized_pairs().history_stats.groupBy("user_id").count()
+    per_user.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert sorted(map(tuple, pipe.history_stats.collect()), key=repr) == before
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("stored_")]
